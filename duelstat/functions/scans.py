@@ -50,9 +50,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], time_col: str, order: Seque
         window = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         window = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for name, value in values.items():
-        data = data.withColumn(f"__v_{name}", value.cast("long"))
-        data = data.withColumn(f"__l_{name}", F.sum(f"__v_{name}").over(window))
+    data = data.select("*", *[value.cast("long").alias(f"__v_{name}") for name, value in values.items()])
+    data = data.select("*", *[F.sum(f"__v_{name}").over(window).alias(f"__l_{name}") for name in values])
     totals = data.groupBy(*keys, chunk).agg(
         *[F.sum(f"__v_{name}").alias(f"__t_{name}") for name in values])
     earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
@@ -61,33 +60,10 @@ def running_sums(df: DataFrame, keys: Sequence[str], time_col: str, order: Seque
         *[F.coalesce(F.sum(f"__t_{name}").over(earlier), F.lit(0)).alias(f"__o_{name}")
           for name in values])
     joined = join_on_keys(data, offsets, [*keys, chunk])
-    out = joined
-    for name in values:
-        out = out.withColumn(name, F.col(f"__o_{name}") + F.col(f"__l_{name}"))
-    drop = [chunk] + [f"__{p}_{n}" for n in values for p in ("v", "l", "o")]
-    return out.drop(*drop)
-
-
-def previous_in_key(df: DataFrame, keys: Sequence[str], time_col: str,
-                    order: Sequence[Column | str], value_col: str, out_col: str,
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Add ``out_col``: ``value_col`` of the previous row of the same key in ``order``.
-
-    Inside a chunk this is a plain ``lag``.  The first row of a chunk takes the last
-    value of the nearest earlier non-empty chunk of the key, found on the per-chunk table.
-    ``order`` must start with ``time_col``; the last row of a chunk is the one with the
-    largest ``order``, so ``value_col`` must be non-decreasing in that order (a time).
-    """
-    chunk = "__chunk"
-    data = df.withColumn(chunk, F.floor(F.col(time_col) / chunk_seconds))
-    local = Window.partitionBy(*keys, chunk).orderBy(*order)
-    data = data.withColumn("__lag", F.lag(value_col).over(local))
-    last = data.groupBy(*keys, chunk).agg(F.max(value_col).alias("__last"))
-    by_chunk = Window.partitionBy(*keys).orderBy(chunk)
-    prev = last.select(*keys, chunk, F.lag("__last").over(by_chunk).alias("__prev_chunk"))
-    joined = join_on_keys(data, prev, [*keys, chunk])
-    return (joined.withColumn(out_col, F.coalesce(F.col("__lag"), F.col("__prev_chunk")))
-            .drop("__lag", "__prev_chunk", chunk))
+    drop = {chunk} | {f"__{p}_{n}" for n in values for p in ("v", "l", "o")}
+    kept = [c for c in joined.columns if c not in drop and c not in values]
+    return joined.select(*kept, *[(F.col(f"__o_{name}") + F.col(f"__l_{name}")).alias(name)
+                                  for name in values])
 
 
 def dense_positions(spark: SparkSession, df: DataFrame, order: Sequence[str], out_col: str,
@@ -112,3 +88,22 @@ def dense_positions(spark: SparkSession, df: DataFrame, order: Sequence[str], ou
     return (tagged.join(F.broadcast(offsets), "__part")
             .withColumn(out_col, F.col("__off") + local_index + F.lit(1))
             .drop("__part", "__idx", "__off"))
+
+
+def number_in_order(df: DataFrame, out_col: str) -> DataFrame:
+    """Add ``out_col``: 1-based row numbers following the order of an already sorted ``df``.
+
+    A globally sorted DataFrame is range-partitioned in order, so after a checkpoint fixes
+    its partitions, the position of a row is its index in its partition plus the sizes
+    of all earlier partitions (a table with one row per partition).
+    """
+    fixed = df.checkpoint(eager=True)
+    tagged = fixed.withColumn("__part", F.spark_partition_id()).withColumn(
+        "__idx", F.monotonically_increasing_id())
+    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    local_index = F.col("__idx") - F.shiftleft(F.col("__part").cast("long"), 33)
+    return (tagged.join(F.broadcast(offsets), "__part")
+            .withColumn(out_col, F.col("__off") + local_index + F.lit(1))
+            .drop("__part", "__idx", "__off"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duelstat.sources.catalog import MapCatalog
@@ -97,11 +97,15 @@ def recent_match_counts(activity: DataFrame, catalog: MapCatalog, days: int = TR
 def match_count_series(recent: DataFrame) -> DataFrame:
     """One aligned, zero-filled series per map over the dates present in ``recent``.
 
-    The axis (at most ``days`` dates) is a scalar subquery; each map's counts are a map
-    from date to count, read along the axis.
+    ``recent`` holds at most ``days`` dates per catalog map, so after grouping by map the
+    axis (all dates present) is gathered by a window over those few map rows; each map's
+    counts are then read along the axis from its date-to-count map.
     """
-    axis = recent.select(F.array_sort(F.collect_set("date"))).scalar()
     per_map = recent.groupBy("map_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("date", "match_cnt"))).alias("__by_date"))
-    counts = F.transform(axis, lambda d: F.coalesce(F.col("__by_date")[d], F.lit(0).cast("long")))
-    return per_map.select("map_name", axis.alias("dates"), counts.alias("counts")).orderBy("map_name")
+        F.map_from_entries(F.collect_list(F.struct("date", "match_cnt"))).alias("__by_date"),
+        F.collect_list("date").alias("__dates"))
+    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    axis = F.array_sort(F.array_distinct(F.flatten(F.collect_list("__dates").over(everything))))
+    with_axis = per_map.select("map_name", "__by_date", axis.alias("dates"))
+    counts = F.transform("dates", lambda d: F.coalesce(F.col("__by_date")[d], F.lit(0).cast("long")))
+    return with_axis.select("map_name", "dates", counts.alias("counts")).orderBy("map_name")

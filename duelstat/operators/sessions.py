@@ -34,26 +34,25 @@ def flag_session_starts(pings: DataFrame, gap: int = SESSION_GAP_SECONDS,
     sessions opened in all earlier chunks.
     """
     chunk = F.floor(F.col("ts") / chunk_seconds)
-    data = pings.withColumn("__chunk", chunk)
     local = Window.partitionBy("user_id", "__chunk").orderBy("ts", "id")
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = data.withColumn("__lag", F.lag("ts").over(local))
-    data = data.withColumn("__local_flag",
-                           F.when(F.col("__lag").isNotNull() & (F.col("ts") - F.col("__lag") > gap), 1)
-                           .otherwise(0))
-    data = data.withColumn("__local_cum", F.sum("__local_flag").over(running))
+    data = pings.select("id", "ts", "user_id", "device_os", chunk.alias("__chunk"))
+    data = data.select("*", F.lag("ts").over(local).alias("__lag"))
+    data = data.select("*", F.when(F.col("__lag").isNotNull() & (F.col("ts") - F.col("__lag") > gap), 1)
+                       .otherwise(0).alias("__local_flag"))
+    data = data.select("*", F.sum("__local_flag").over(running).alias("__local_cum"))
     chunks = data.groupBy("user_id", "__chunk").agg(
         F.min("ts").alias("__first"), F.max("ts").alias("__last"),
         F.sum("__local_flag").alias("__opened"))
     by_chunk = Window.partitionBy("user_id").orderBy("__chunk")
     earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("__last").over(by_chunk)
-    chunks = chunks.withColumn(
-        "__first_flag",
-        F.when(prev_last.isNull() | (F.col("__first") - prev_last > gap), 1).otherwise(0))
-    chunks = chunks.withColumn(
-        "__offset",
-        F.coalesce(F.sum(F.col("__first_flag") + F.col("__opened")).over(earlier), F.lit(0)))
+    chunks = chunks.select(
+        "*", F.when(prev_last.isNull() | (F.col("__first") - prev_last > gap), 1).otherwise(0)
+        .alias("__first_flag"))
+    chunks = chunks.select(
+        "*", F.coalesce(F.sum(F.col("__first_flag") + F.col("__opened")).over(earlier), F.lit(0))
+        .alias("__offset"))
     joined = join_on_keys(data, chunks.select("user_id", "__chunk", "__first_flag", "__offset"),
                           ["user_id", "__chunk"])
     new_session = F.when(F.col("__lag").isNull(), F.col("__first_flag")).otherwise(F.col("__local_flag"))

@@ -8,10 +8,12 @@
     player_matches + sessions ─▶ player_match_sessions
     users + sessions + player_matches (+ catalog) ─▶ user_stats_all, user_stats_os, map_stats
 
-Each property is a lazy DataFrame, built on first use.  With a ``TableStore`` the shared
+Each property is a DataFrame, built on first use.  With a ``TableStore`` the shared
 tables (the nine of a full refresh) are written when first built and read back, so
 later steps start from stored files: the lineage stays short and a lost executor costs
-one stage, not the whole model.
+one stage, not the whole model.  Without a store, the tables that several later steps
+read (clean events, sessions, matches, match sessions) are checkpointed to the shared
+folder instead, unless ``materialize=False`` asks for one lazy plan end to end.
 """
 
 from __future__ import annotations
@@ -36,23 +38,28 @@ class GameModel:
 
     def __init__(self, spark: SparkSession, events: DataFrame, raw_maps: DataFrame, *,
                  store: TableStore | None = None, gap: int = sessions.SESSION_GAP_SECONDS,
-                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS):
+                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS, materialize: bool = True):
         self.spark = spark
         self.events = events
         self.raw_maps = raw_maps
         self.store = store
         self.gap = gap
         self.chunk_seconds = chunk_seconds
+        self.materialize = materialize
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, **kwargs) -> "GameModel":
         return cls(spark, tables.read_game_events(spark, data_dir),
                    tables.read_map_catalog(spark, data_dir), **kwargs)
 
-    def _shared(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        if self.store is None:
-            return df
-        return self.store.write(df, name, partition_by=partition_by, columns=df.columns)
+    def _shared(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
+                reused: bool = False) -> DataFrame:
+        """A shared table: stored when there is a store, else checkpointed if ``reused``."""
+        if self.store is not None:
+            return self.store.write(df, name, partition_by=partition_by, columns=df.columns)
+        if reused and self.materialize:
+            return df.checkpoint(eager=True)
+        return df
 
     # -- dimension --------------------------------------------------------------------
     @cached_property
@@ -83,7 +90,7 @@ class GameModel:
     @cached_property
     def clean_events(self) -> DataFrame:
         clean = cleaning.clean_from_extracted(self.extracted, self.catalog)
-        return self._shared("clean_events", clean, partition_by=("event_type",))
+        return self._shared("clean_events", clean, partition_by=("event_type",), reused=True)
 
     # -- users and sessions -----------------------------------------------------------
     @cached_property
@@ -106,7 +113,8 @@ class GameModel:
 
     @cached_property
     def sessions_by_user(self) -> DataFrame:
-        return sessions.sessions_by_user(self.flagged_pings)
+        by_user = sessions.sessions_by_user(self.flagged_pings)
+        return by_user.checkpoint(eager=True) if self.materialize and self.store is None else by_user
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -147,7 +155,7 @@ class GameModel:
     @cached_property
     def matches(self) -> DataFrame:
         paired = matches.pair_matches(self.sequenced_starts, self.admitted_finishes)
-        return self._shared("matches", paired)
+        return self._shared("matches", paired, reused=True)
 
     @cached_property
     def matches_dated(self) -> DataFrame:
@@ -172,7 +180,8 @@ class GameModel:
         if self.store is not None or "sessions" in self.__dict__:
             return self.player_match_sessions
         by_user = self.sessions_by_user.withColumnRenamed("session_no", "session_id")
-        return sessions.attribute_sessions(self.player_matches, by_user, self.chunk_seconds)
+        attributed = sessions.attribute_sessions(self.player_matches, by_user, self.chunk_seconds)
+        return attributed.checkpoint(eager=True) if self.materialize else attributed
 
     @cached_property
     def session_table(self) -> DataFrame:

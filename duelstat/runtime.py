@@ -56,3 +56,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def stage_table(df, label: str):
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Iterative jobs call this once per round: the next round starts from plain files,
+    so neither the plan nor the lineage grows with the number of rounds, and a lost
+    executor only repeats the current round.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/duelstat/staging/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
