@@ -55,8 +55,10 @@ def test_outcome_json_types(spark):
 
 
 def test_registration_validation_does_not_normalise(spark):
-    reg = lambda eid, user, name, country="SRB", os_="iOS": event(
-        eid, 1, "registration", user, {"username": name, "country": country, "device_os": os_})
+    def reg(eid, user, name, country="SRB", os_="iOS"):
+        return event(eid, 1, "registration", user,
+                     {"username": name, "country": country, "device_os": os_})
+
     rows = [reg(1, "a", "  "), reg(2, "b", " a "), reg(3, "c", "x", country=""), reg(4, "d", "y", os_="ios"),
             reg(5, "e", "\tz")]
     users = {r.user_id: r.username for r in model(spark, rows).users.collect()}
@@ -110,8 +112,9 @@ def test_zero_length_match(spark):
 
 
 def test_session_gap_of_exactly_120_continues(spark):
-    ping = lambda eid, ts, state="in_progress": event(
-        eid, ts, "session_ping", "u1", {"state": state, "device_os": "iOS"})
+    def ping(eid, ts, state="in_progress"):
+        return event(eid, ts, "session_ping", "u1", {"state": state, "device_os": "iOS"})
+
     m = model(spark, [ping(1, 0), ping(2, 120), ping(3, 241)])
     assert sorted(r.duration for r in m.sessions_by_user.collect()) == [0, 120]
     m = model(spark, [ping(1, 0, "ended"), ping(2, 60, "started")])
@@ -119,7 +122,9 @@ def test_session_gap_of_exactly_120_continues(spark):
 
 
 def test_session_attribution_is_inclusive(spark):
-    ping = lambda eid, ts: event(eid, ts, "session_ping", "u1", {"state": "started", "device_os": "iOS"})
+    def ping(eid, ts):
+        return event(eid, ts, "session_ping", "u1", {"state": "started", "device_os": "iOS"})
+
     rows = [ping(1, 0), ping(2, 100)]
     for i, f in enumerate([0, 100, 101]):
         rows += [start(10 + i, f - 0, opp=f"o{i}"), finish(20 + i, f, opp=f"o{i}")]

@@ -13,7 +13,9 @@ REG, PING, START, FINISH = "registration", "session_ping", "match_start", "match
 
 
 def golden_rows():
-    ping = lambda os_: {"state": "in_progress", "device_os": os_}
+    def ping(os_):
+        return {"state": "in_progress", "device_os": os_}
+
     return [
         event(1, T - 86400, REG, "u1", {"username": "ana", "country": "SRB", "device_os": "iOS"}),
         event(2, T - 86400, REG, "u2", {"username": "bob", "country": "USA", "device_os": "Android"}),
