@@ -78,7 +78,7 @@ def dense_positions(spark: SparkSession, df: DataFrame, order: Sequence[str], ou
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    fixed = ranged.checkpoint(eager=True)
+    fixed = checkpoint_once(ranged)
     tagged = fixed.withColumn("__part", F.spark_partition_id()).withColumn(
         "__idx", F.monotonically_increasing_id())
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
@@ -90,6 +90,17 @@ def dense_positions(spark: SparkSession, df: DataFrame, order: Sequence[str], ou
             .drop("__part", "__idx", "__off"))
 
 
+def checkpoint_once(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    Without the persist, Spark runs the plan a second time to write the checkpoint files.
+    """
+    df.persist()
+    fixed = df.checkpoint(eager=True)
+    df.unpersist()
+    return fixed
+
+
 def number_in_order(df: DataFrame, out_col: str) -> DataFrame:
     """Add ``out_col``: 1-based row numbers following the order of an already sorted ``df``.
 
@@ -97,7 +108,7 @@ def number_in_order(df: DataFrame, out_col: str) -> DataFrame:
     its partitions, the position of a row is its index in its partition plus the sizes
     of all earlier partitions (a table with one row per partition).
     """
-    fixed = df.checkpoint(eager=True)
+    fixed = checkpoint_once(df)
     tagged = fixed.withColumn("__part", F.spark_partition_id()).withColumn(
         "__idx", F.monotonically_increasing_id())
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

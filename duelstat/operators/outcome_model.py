@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelstat.functions.scans import running_sums
+from duelstat.runtime import stage_table
 
 HOLDOUT_FRACTION = 0.2
 FEATURES = ("a_played", "a_ratio", "a_draw_ratio", "b_played", "b_ratio", "b_draw_ratio",
@@ -74,7 +75,7 @@ def match_features(matches: DataFrame, player_matches: DataFrame) -> DataFrame:
 
 def match_outcome_model(matches: DataFrame, player_matches: DataFrame) -> DataFrame:
     """Held-out predictions: one row per later match with its predicted result."""
-    feats = match_features(matches, player_matches).checkpoint(eager=True)
+    feats = stage_table(match_features(matches, player_matches), "outcome-features")
     cutoff = feats.approxQuantile("finish_ts", [1.0 - HOLDOUT_FRACTION], 0.001)[0]
     train = feats.where(F.col("finish_ts") <= cutoff)
     test = feats.where(F.col("finish_ts") > cutoff)

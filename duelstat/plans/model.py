@@ -12,8 +12,9 @@ Each property is a DataFrame, built on first use.  With a ``TableStore`` the sha
 tables (the nine of a full refresh) are written when first built and read back, so
 later steps start from stored files: the lineage stays short and a lost executor costs
 one stage, not the whole model.  Without a store, the tables that several later steps
-read (clean events, sessions, matches, match sessions) are checkpointed to the shared
-folder instead, unless ``materialize=False`` asks for one lazy plan end to end.
+read (clean events, sessions, matches, match sessions) are written to the shared
+folder as Parquet and read back instead, unless ``materialize=False`` asks for one
+lazy plan end to end.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from duelstat.functions.scans import DEFAULT_CHUNK_SECONDS
 from duelstat.operators import cleaning, maps, matches, profiles, sessions
+from duelstat.runtime import stage_table
 from duelstat.sources import tables
 from duelstat.sources.catalog import MapCatalog, load_map_catalog
 from duelstat.sources.store import TableStore
@@ -54,11 +56,11 @@ class GameModel:
 
     def _shared(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
                 reused: bool = False) -> DataFrame:
-        """A shared table: stored when there is a store, else checkpointed if ``reused``."""
+        """A shared table: stored when there is a store, else staged as Parquet if ``reused``."""
         if self.store is not None:
             return self.store.write(df, name, partition_by=partition_by, columns=df.columns)
         if reused and self.materialize:
-            return df.checkpoint(eager=True)
+            return stage_table(df, name)
         return df
 
     # -- dimension --------------------------------------------------------------------
@@ -114,7 +116,7 @@ class GameModel:
     @cached_property
     def sessions_by_user(self) -> DataFrame:
         by_user = sessions.sessions_by_user(self.flagged_pings)
-        return by_user.checkpoint(eager=True) if self.materialize and self.store is None else by_user
+        return stage_table(by_user, "sessions_by_user") if self.materialize and self.store is None else by_user
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -181,7 +183,7 @@ class GameModel:
             return self.player_match_sessions
         by_user = self.sessions_by_user.withColumnRenamed("session_no", "session_id")
         attributed = sessions.attribute_sessions(self.player_matches, by_user, self.chunk_seconds)
-        return attributed.checkpoint(eager=True) if self.materialize else attributed
+        return stage_table(attributed, "match_os") if self.materialize else attributed
 
     @cached_property
     def session_table(self) -> DataFrame:
