@@ -22,9 +22,10 @@ re-runs the batch operators for those keys only, against the full stored tables:
   pairing never look outside a pair).
 * daily_map_counts: (map, day) of every match that appeared, vanished or changed.
 
-Each table is replaced as "stored rows outside the touched keys, plus the recomputed
-rows for them" - an upsert and delete by key - and all versions are committed at once
-(see ``StreamState``), so a restart resumes exactly once.  Because the recomputation
+Each table is split into buckets by a hash of its key.  Only the buckets holding touched
+keys are read and rewritten, as "stored rows outside the touched keys, plus the
+recomputed rows for them" - an upsert and delete by key - and all new bucket folders
+are committed at once (see ``StreamState``), so a restart resumes exactly once.  Because the recomputation
 uses the same operators as the batch jobs, the tables after the last batch equal the
 batch results over the whole log.
 """
@@ -40,13 +41,20 @@ from duelstat.functions.scans import DEFAULT_CHUNK_SECONDS
 from duelstat.operators import cleaning, maps, matches, profiles, sessions
 from duelstat.sources import tables
 from duelstat.sources.catalog import MapCatalog
-from duelstat.streaming.state import StreamState
+from duelstat.streaming.state import DEFAULT_BUCKETS, StreamState
 
-MAINTAINED = ("deduped", "clean_events", "sessions", "playtime", "matches", "daily_map_counts")
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "duration", "device_os")
 MATCH_COLUMNS = ("player_a", "player_b", "map_id", "start_ts", "finish_ts", "outcome")
 GROUP_KEY = ("event_type", "player_a", "player_b", "ts")
 PAIR_KEY = ("player_a", "player_b")
+TABLE_KEYS = {
+    "deduped": ("id",),
+    "clean_events": ("id",),
+    "sessions": ("user_id",),
+    "playtime": ("user_id",),
+    "matches": PAIR_KEY,
+    "daily_map_counts": ("map_id", "date"),
+}
 
 
 def _on(keys: tuple[str, ...] | list[str], left: DataFrame, right: DataFrame):
@@ -112,9 +120,10 @@ class GameStreamPipeline:
     """The ``foreachBatch`` function of the game event stream."""
 
     def __init__(self, spark: SparkSession, state_root: str, catalog: MapCatalog,
-                 gap: int = sessions.SESSION_GAP_SECONDS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS):
+                 gap: int = sessions.SESSION_GAP_SECONDS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
-        self.state = StreamState(spark, state_root)
+        self.state = StreamState(spark, state_root, buckets)
         self.catalog = catalog
         self.gap = gap
         self.chunk_seconds = chunk_seconds
@@ -138,16 +147,25 @@ class GameStreamPipeline:
         last_id, versions = self.state.last_commit()
         if last_id is not None and batch_id <= last_id:
             return
-        if last_id is None:
-            stored = self._empty_tables(batch)
-        else:
-            stored = {name: self.state.read(name, versions) for name in MAINTAINED}
-        new_versions = dict(versions)
-
-        def publish(name: str, df: DataFrame) -> DataFrame:
-            folder, back = self.state.write(name, df, batch_id)
-            new_versions[name] = folder
-            return back
+        empty = self._empty_tables(batch)
+        new_versions = {name: dict(folders) for name, folders in versions.items()}
+
+        def current(name: str, buckets: list[int] | None = None) -> DataFrame:
+            df = self.state.read(name, new_versions, buckets)
+            return empty[name] if df is None else df
+
+        def stored_rows(name: str, keys: DataFrame) -> DataFrame:
+            """Stored rows of ``keys``, reading only the buckets that hold them."""
+            cols = list(TABLE_KEYS[name])
+            return semi(current(name, self.state.touched_buckets(keys, cols)), keys, cols)
+
+        def upsert(name: str, keys: DataFrame, recomputed: DataFrame) -> DataFrame:
+            """Replace the rows of ``keys`` by ``recomputed``, rewriting only their buckets."""
+            cols = list(TABLE_KEYS[name])
+            touched = self.state.touched_buckets(keys, cols)
+            kept = anti(current(name, touched), keys, cols)
+            self.state.rewrite(name, kept.unionByName(recomputed), cols, touched, batch_id, new_versions)
+            return current(name)
 
         def stage(name: str, df: DataFrame) -> DataFrame:
             return self.state.stage(name, df, batch_id)
@@ -155,43 +173,39 @@ class GameStreamPipeline:
         # Deduplicate: the smallest copy per id among the stored one and the new ones.
         arrivals = cleaning.filter_envelope(batch.select(*tables.EVENT_COLUMNS))
         ids = stage("ids", arrivals.select("id").distinct())
-        before = stage("deduped_before", semi(stored["deduped"], ids, ["id"]))
+        before = stage("deduped_before", stored_rows("deduped", ids))
         candidates = before.select(*tables.EVENT_COLUMNS).unionByName(arrivals)
         after = stage("deduped_after", cleaning.extract_payload(cleaning.dedup_earliest(candidates)))
         swapped = stage("deduped_delta", changed_rows(before, after))
-        deduped = publish("deduped", anti(stored["deduped"], ids, ["id"]).unionByName(after))
+        deduped = upsert("deduped", ids, after)
 
         # Clean: changed ids plus the full mirror groups they left or joined.
         groups = with_pair(match_reports(swapped)).select(*GROUP_KEY)
         in_groups = semi(with_pair(match_reports(deduped)), groups, list(GROUP_KEY)).select(*deduped.columns)
         members = stage("clean_members",
                         in_groups.unionByName(semi(deduped, swapped, ["id"])).dropDuplicates())
-        touched_ids = members.select("id").unionByName(swapped.select("id"))
+        touched_ids = stage("clean_ids", members.select("id").unionByName(swapped.select("id")).distinct())
         recleaned = stage("clean_after", cleaning.clean_from_extracted(members, self.catalog)
                           .select(*cleaning.CLEAN_COLUMNS))
-        clean_before = semi(stored["clean_events"], touched_ids, ["id"])
-        clean_delta = stage("clean_delta", changed_rows(clean_before, recleaned))
-        clean = publish("clean_events",
-                        anti(stored["clean_events"], touched_ids, ["id"]).unionByName(recleaned))
+        clean_delta = stage("clean_delta",
+                            changed_rows(stored_rows("clean_events", touched_ids), recleaned))
+        clean = upsert("clean_events", touched_ids, recleaned)
 
         # Sessions and playtime of players whose pings changed.
-        players = clean_delta.where(F.col("event_type") == cleaning.SESSION_PING).select("user_id")
+        players = clean_delta.where(F.col("event_type") == cleaning.SESSION_PING).select("user_id").distinct()
         resessioned = stage("sessions_after", player_sessions(semi(clean, players, ["user_id"]),
                                                               self.gap, self.chunk_seconds))
-        publish("sessions", anti(stored["sessions"], players, ["user_id"]).unionByName(resessioned))
+        upsert("sessions", players, resessioned)
         totals = profiles.total_playtime(resessioned).select("user_id", "total_playtime")
-        publish("playtime", anti(stored["playtime"], players, ["user_id"]).unionByName(totals))
+        upsert("playtime", players, totals)
 
         # Matches of pairs whose reports changed, then the (map, day) cells they move.
-        pairs = with_pair(match_reports(clean_delta)).select(*PAIR_KEY)
+        pairs = with_pair(match_reports(clean_delta)).select(*PAIR_KEY).distinct()
         pair_reports = semi(with_pair(match_reports(clean)), pairs, list(PAIR_KEY)).select(*clean.columns)
         rematched = stage("matches_after", rebuild_matches(pair_reports, self.catalog, self.chunk_seconds))
-        matches_before = semi(stored["matches"], pairs, list(PAIR_KEY))
-        cells = stage("daily_cells", matches.date_matches(changed_rows(matches_before, rematched))
+        cells = stage("daily_cells", matches.date_matches(changed_rows(stored_rows("matches", pairs), rematched))
                       .select("map_id", "date").distinct())
-        found = publish("matches", anti(stored["matches"], pairs, list(PAIR_KEY)).unionByName(rematched))
-        recounted = daily_counts_in(found, cells)
-        publish("daily_map_counts",
-                anti(stored["daily_map_counts"], cells, ["map_id", "date"]).unionByName(recounted))
+        found = upsert("matches", pairs, rematched)
+        upsert("daily_map_counts", cells, daily_counts_in(found, cells))
 
         self.state.commit(batch_id, new_versions)

@@ -13,18 +13,20 @@ from duelstat.sources import lines as line_source
 from duelstat.sources import tables
 from duelstat.sources.catalog import load_map_catalog
 from duelstat.streaming.game_stream import GameStreamPipeline
-from duelstat.streaming.state import StreamState
+from duelstat.streaming.state import DEFAULT_BUCKETS, StreamState
 
 
 def run_game_stream(spark: SparkSession, events_dir: str, raw_catalog: DataFrame, state_root: str,
-                    files_per_trigger: int = 1) -> StreamState:
+                    files_per_trigger: int = 1, buckets: int = DEFAULT_BUCKETS) -> StreamState:
     """Process every event file landed in ``events_dir`` not yet processed, then stop.
 
     ``state_root`` must be a folder every executor and the driver can reach (under
     ``spark.checkpoint.dir`` on a cluster); it holds the stream checkpoint and the
-    maintained tables.
+    maintained tables.  ``buckets`` splits each maintained table by key hash; a
+    micro-batch rewrites only the buckets it touches, so size it like shuffle partitions
+    (more for larger tables), and keep it fixed for the life of ``state_root``.
     """
-    pipeline = GameStreamPipeline(spark, state_root, load_map_catalog(raw_catalog))
+    pipeline = GameStreamPipeline(spark, state_root, load_map_catalog(raw_catalog), buckets=buckets)
     events = (spark.readStream.schema(tables.EVENT_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(events_dir))
     query = (events.writeStream.foreachBatch(pipeline.apply)

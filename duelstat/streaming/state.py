@@ -1,37 +1,49 @@
 """Tables maintained by a streaming job, committed together per micro-batch.
 
-Every micro-batch writes the new version of each table it changes to a fresh folder,
-then appends one commit record naming the version of every table and the batch id.
-Readers (and the next batch) use only the newest commit, so a batch that dies half
-way leaves folders nobody reads, and replaying it starts again from the state before
-it.  A batch whose id is already committed is skipped: together with the stream's
-checkpoint, each micro-batch takes effect exactly once.
+Each table is split into ``buckets`` by a hash of its key.  A micro-batch rewrites only
+the buckets its keys fall into: it writes them to a fresh folder, then appends one
+commit record that names, for every table, the folder holding each bucket, and the
+batch id.  Readers (and the next batch) use only the newest commit, so a batch that dies
+half way leaves folders nobody reads, and replaying it starts again from the state
+before it.  A batch whose id is already committed is skipped: together with the
+stream's checkpoint, each micro-batch takes effect exactly once.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("versions", T.StringType()),
 ])
+BUCKET_COLUMN = "__bucket"
+DEFAULT_BUCKETS = 64
+
+Versions = dict[str, dict[str, str]]
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 class StreamState:
-    """Versioned Parquet tables under ``root`` with one commit log for all of them."""
+    """Bucketed, versioned Parquet tables under ``root`` with one commit log for all."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self._commit_dir = f"{self.root}/_commits"
 
-    def last_commit(self) -> tuple[int | None, dict[str, str]]:
-        """(batch id, {table: version folder}) of the newest commit, or (None, {})."""
+    def last_commit(self) -> tuple[int | None, Versions]:
+        """(batch id, {table: {bucket: folder}}) of the newest commit, or (None, {})."""
         try:
             row = (self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_dir)
                    .orderBy("batch_id", ascending=False).first())
@@ -43,17 +55,44 @@ class StreamState:
             return None, {}
         return int(row["batch_id"]), json.loads(row["versions"])
 
-    def read(self, name: str, versions: dict[str, str] | None = None) -> DataFrame | None:
+    def read(self, name: str, versions: Versions | None = None,
+             buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """The table (or only the given buckets of it); None when nothing is stored."""
         if versions is None:
             versions = self.last_commit()[1]
-        folder = versions.get(name)
-        return None if folder is None else self.spark.read.parquet(folder)
+        folders = versions.get(name, {})
+        if buckets is not None:
+            wanted = {str(b) for b in buckets}
+            folders = {b: f for b, f in folders.items() if b in wanted}
+        if not folders:
+            return None
+        return self.spark.read.parquet(*sorted(folders.values()))
+
+    def touched_buckets(self, keys: DataFrame, key_cols: Sequence[str]) -> list[int]:
+        """Buckets holding ``keys``: at most ``buckets`` small integers."""
+        rows = keys.select(bucket_of(key_cols, self.buckets).alias("b")).distinct().collect()
+        return sorted(r["b"] for r in rows)
+
+    def rewrite(self, name: str, df: DataFrame, key_cols: Sequence[str], touched: Sequence[int],
+                batch_id: int, versions: Versions) -> None:
+        """Write ``df`` as the new content of the ``touched`` buckets of ``name``.
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> tuple[str, DataFrame]:
-        """Write a new version of ``name``; returns its folder and the rows read back."""
+        ``df`` must hold every row of those buckets and no row of any other bucket.
+        Updates ``versions`` in place; buckets left empty are dropped from it.
+        """
+        if not touched:
+            return
         folder = f"{self.root}/{name}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
-        return folder, self.spark.read.parquet(folder)
+        (df.withColumn(BUCKET_COLUMN, bucket_of(key_cols, self.buckets))
+           .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(folder))
+        table = dict(versions.get(name, {}))
+        for b in touched:
+            path = f"{folder}/{BUCKET_COLUMN}={b}"
+            if self._exists(path):
+                table[str(b)] = path
+            else:
+                table.pop(str(b), None)
+        versions[name] = table
 
     def stage(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         """Write an intermediate result of a batch and read it back.
@@ -61,9 +100,17 @@ class StreamState:
         Later steps then start from files: their plans stay small, and a lost executor
         repeats one step instead of the whole batch.
         """
-        return self.write(f"_staging/{name}", df, batch_id)[1]
+        folder = f"{self.root}/_staging/{name}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.parquet(folder)
 
-    def commit(self, batch_id: int, versions: dict[str, str]) -> None:
+    def commit(self, batch_id: int, versions: Versions) -> None:
         record = self.spark.createDataFrame([(batch_id, json.dumps(versions, sort_keys=True))],
                                             COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commit_dir)
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
