@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duelstat.llm import mixture, quality, secrets, sharding, url_filter
+from duelstat.llm import bit_slices, mixture, near_duplicates, packing, quality, secrets, sharding, toxicity, url_filter
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,23 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measurements, failed rules and verdict for every document."""
     return quality.quality_report(table(spark, data_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word sequences."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences of up to 2048 tokens with every document's pieces."""
+    return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that are not held out."""
+    return toxicity.score_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    return bit_slices.nearest(table(spark, data_dir, "embeddings"))
