@@ -17,37 +17,34 @@ from pyspark.sql import functions as F
 
 from duelstat.runtime import stage_table
 
-MAX_ROUNDS = 64
-
-
 def undirected_edges(matches: DataFrame) -> DataFrame:
     return (matches.select(F.least("player_a", "player_b").alias("src"),
                            F.greatest("player_a", "player_b").alias("dst"))
             .where(F.col("src") != F.col("dst")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) with label the smallest node id of the node's component."""
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) with label the smallest node of the node's component, for edges (src, dst).
+
+    Labels only ever fall, so the rounds end by themselves.
+    """
     edges = stage_table(edges, "cc-edges")
-    labels = stage_table(nodes.select("node", F.col("node").alias("label")), "cc-labels")
-    for _ in range(max_rounds):
-        by_src = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        by_dst = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        spread = (labels.unionByName(by_src).unionByName(by_dst)
-                  .groupBy("node").agg(F.min("label").alias("label")))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("__grand"))
+    both = edges.select("src", "dst").union(edges.select("dst", "src"))
+    labels = stage_table(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
+                         .select("node", F.least("node", "label").alias("label")), "cc-labels")
+    changed = True
+    while changed:
+        heard = (both.join(labels.withColumnRenamed("node", "src"), "src")
+                 .select(F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")))
+        spread = (labels.select("node", "label", F.col("label").alias("old")).unionByName(heard)
+                  .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("higher"))
         jumped = (spread.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("__grand", "label")).alias("label")))
+                  .select("node", F.least("label", F.coalesce("higher", "label")).alias("label"), "old"))
         fresh = stage_table(jumped, "cc-labels")
-        changed = (fresh.join(labels.withColumnRenamed("label", "__old"), "node")
-                   .where(F.col("label") != F.col("__old")).limit(1).count())
-        labels = fresh
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        changed = bool(fresh.where(F.col("label") != F.col("old")).limit(1).count())
+        labels = fresh.drop("old")
+    return labels
 
 
 def opponent_components(matches: DataFrame) -> DataFrame:
