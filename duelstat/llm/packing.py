@@ -8,6 +8,7 @@ opens the next window, so only the last window of a shard can hold padding.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
@@ -31,42 +32,66 @@ REMEMBERED = 200_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
+#: Stands between words that are encoded together; a word that holds it is encoded alone.
+BETWEEN = "\x01"
+
+
 class WordEncoder:
     """Token ids of whole texts; no token of these tokenizers spans a space, so words are encoded once.
 
     Two dictionaries take turns: when the recent one is full it becomes the old one, so frequent
-    words stay and rare ones are forgotten.
+    words stay and rare ones are forgotten. New words are encoded many at a time, and ASCII words,
+    which only need lower case, without the tokenizer's Unicode normalisation.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.plain = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None}))
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.recent: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
+    def encode_words(self, words: list[str], tokenizer: Tokenizer) -> None:
+        joined = [f" {BETWEEN} ".join(words[at:at + 1000]) for at in range(0, len(words), 1000)]
+        encoded = iter(words)
+        for group in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(group.ids, dtype="<u4")
+            ends = [*np.flatnonzero(ids == self.between[0]).tolist(), len(ids)]
+            data, start = ids.tobytes(), 0
+            for end in ends:
+                self.recent[next(encoded)] = data[4 * start:4 * end]
+                start = end + 1
+
     def learn(self, words: set[str]) -> None:
         if len(self.recent) > REMEMBERED:
             self.old, self.recent = self.recent, {}
-        new = []
-        for word in words:
-            if word not in self.recent:
-                known = self.old.get(word)
-                if known is None:
-                    new.append(word)
-                else:
-                    self.recent[word] = known
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.recent[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        missing = words.difference(self.recent)
+        known = missing & self.old.keys()
+        self.recent.update((word, self.old[word]) for word in known)
+        ascii_words, others = [], []
+        for word in missing - known:
+            if BETWEEN in word or not word:
+                self.recent[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            else:
+                (ascii_words if word.isascii() else others).append(word)
+        self.encode_words(ascii_words, self.plain)
+        self.encode_words(others, self.tokenizer)
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         end = np.array([end_id], dtype="<u4").tobytes()
         found = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            self.learn(set(words))
-            found.append(np.frombuffer(b"".join([*map(self.recent.__getitem__, words), end]), dtype="<u4"))
+        for at in range(0, len(texts), 100):
+            split = [lower_ascii_text(text).replace("\n", " ").split(" ") for text in texts[at:at + 100]]
+            self.learn(set().union(*split))
+            found += [np.frombuffer(b"".join([*map(self.recent.__getitem__, words), end]), dtype="<u4") for words in split]
         return found
 
 
+def lower_ascii_text(text: str) -> str:
+    """Lower-case A-Z only, as the tokenizer would do later, so that fewer words differ."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 class Neighbours:
     """A BM25 inverted index over the documents of one shard."""
 

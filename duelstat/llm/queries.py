@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duelstat.llm import bit_slices, mixture, near_duplicates, packing, quality, secrets, sharding, toxicity, url_filter
+from duelstat.llm import bit_slices, main_text, mixture, near_duplicates, packing, quality, secrets, sharding, toxicity, url_filter
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     return bit_slices.nearest(table(spark, data_dir, "embeddings"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.extract_main_text(table(spark, data_dir, "pages"))
