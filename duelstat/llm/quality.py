@@ -108,7 +108,9 @@ def quality_report(documents: DataFrame, policy: str = "v1") -> DataFrame:
 def keep_good(documents: DataFrame, policy: str = "v1") -> DataFrame:
     """The rows of ``documents`` that pass, unchanged."""
     row = F.struct(*[F.col(f"`{name}`") for name in documents.columns])
-    good = rule_ledger(documents, row).where(passes("base") & passes(policy))
+    verdict = passes("base") & passes(policy)
+    # A filter would be pushed below the measurements and evaluate them anew for every rule.
+    good = rule_ledger(documents, row).select(F.explode(F.when(verdict, F.array("row"))).alias("row"))
     return good.select(*[F.col(f"row.`{name}`").alias(name) for name in documents.columns])
 
 
