@@ -9,9 +9,12 @@ SECONDS_PER_DAY = 86400
 
 
 def utc_date(ts: Column | str) -> Column:
-    """UTC calendar date of a Unix-seconds column (floor division, so negative times work)."""
+    """UTC calendar date of a Unix-seconds column (floor division, so negative times work).
+
+    Times that no date can hold, such as microseconds taken for seconds, give NULL.
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(col / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(col / SECONDS_PER_DAY).try_cast("int"))
 
 
 def unix_day(ts: Column | str) -> Column:

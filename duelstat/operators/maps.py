@@ -14,15 +14,21 @@ partitioned by the map alone (one map may carry a third of all matches).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duelstat.operators.profiles import is_win, registrations
 from duelstat.sources.catalog import MapCatalog
 
-# Block levels 0..16 cover day numbers below 2**17 (beyond the year 2300).
-BLOCK_LEVELS = 17
-OPEN_END_DAY = 1 << BLOCK_LEVELS
+# Day numbers count from the first day a date can hold, so every date lies in
+# [0, 2**32); the single block of the top level covers them all.
+FIRST_DAY = -(1 << 31)
+BLOCK_LEVELS = 33
+OPEN_END_DAY = 1 << 32
+
+
+def _day_number(date: Column) -> Column:
+    return F.unix_date(date).cast("long") - F.lit(FIRST_DAY)
 
 
 def daily_map_activity(matches_dated: DataFrame) -> DataFrame:
@@ -40,8 +46,8 @@ def _cumulative_intervals(player_matches: DataFrame) -> DataFrame:
     return daily.select(
         "map_id", "user_id",
         (F.sum("__w").over(upto) / F.sum("__n").over(upto)).alias("ratio"),
-        F.datediff("date", F.lit("1970-01-01")).cast("long").alias("__lo"),
-        F.coalesce(F.datediff(F.lead("date").over(w), F.lit("1970-01-01")).cast("long"),
+        _day_number(F.col("date")).alias("__lo"),
+        F.coalesce(_day_number(F.lead("date").over(w)),
                    F.lit(OPEN_END_DAY).cast("long")).alias("__hi"))
 
 
@@ -76,7 +82,7 @@ def cumulative_best_player(player_matches: DataFrame, users: DataFrame,
     rank_key = F.struct((F.lit(0.0) - F.col("ratio")).alias("neg"), F.col("user_id").alias("user_id"))
     best_block = blocks.groupBy("map_id", "level", "block").agg(F.min(rank_key).alias("__best"))
     days = map_days.select("map_id", "date").distinct().select(
-        "map_id", "date", F.datediff("date", F.lit("1970-01-01")).cast("long").alias("__day"))
+        "map_id", "date", _day_number(F.col("date")).alias("__day"))
     probes = days.select("map_id", "date", "__day",
                          F.explode(F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))).alias("level"))
     probes = probes.withColumn("block", F.expr("shiftright(__day, level)"))

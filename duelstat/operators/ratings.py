@@ -3,7 +3,7 @@
 Players start at ``INITIAL_RATING``.  Matches are processed period by period (a UTC
 day by default) in time order: every match of a period is scored against the ratings
 at the start of the period, and each player's rating moves by the sum of
-``K * (score - expected)`` over their matches in it.  Within a period no player's
+``K * (score - expected)`` over their matches in it, damped as later updates would be.  Within a period no player's
 rating depends on another match of the same period, so a period is one distributed
 join and aggregation; only the loop over periods (bounded by the time span, not by the
 data size) is sequential.  With one match per player per period this equals the
@@ -14,6 +14,8 @@ plan one period deep.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from duelstat.runtime import stage_table
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
 PERIOD_SECONDS = 86400
+# Updated match by match, a rating closes this share of its gap to the level that its results
+# show with every match, so later matches of a period move it less than the first.
+PULL_PER_MATCH = K_FACTOR * math.log(10) / 1600
 
 
 def _scored(period_matches: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -35,14 +40,16 @@ def _scored(period_matches: DataFrame, ratings: DataFrame) -> DataFrame:
     sides = m.where(score_a.isNotNull()).select(F.inline(F.array(
         F.struct(F.col("player_a").alias("user_id"), delta.alias("delta")),
         F.struct(F.col("player_b").alias("user_id"), (-delta).alias("delta")))))
-    return sides.groupBy("user_id").agg(F.sum("delta").alias("delta"), F.count(F.lit(1)).alias("n"))
+    moves = sides.groupBy("user_id").agg(F.sum("delta").alias("delta"), F.count(F.lit(1)).alias("n"))
+    pull = F.lit(PULL_PER_MATCH)
+    return moves.withColumn("delta", F.col("delta") * (1 - F.pow(1 - pull, F.col("n"))) / (pull * F.col("n")))
 
 
 def elo_ratings(matches: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
     """Final rating, rated matches and last rated period per player."""
     spark = matches.sparkSession
     timed = stage_table(matches.withColumn("__period", F.floor(F.col("finish_ts") / period_seconds)),
-                        "elo-matches")
+                        "elo-matches", partition_by=("__period",))
     periods = [r["__period"] for r in timed.select("__period").distinct().orderBy("__period").collect()]
     ratings = spark.createDataFrame([], "user_id string, rating double, matches long, last_period long")
     for period in periods:

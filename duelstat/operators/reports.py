@@ -7,6 +7,7 @@ match counts per map.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -59,6 +60,8 @@ def _parse_day(value: str | date | None, label: str) -> date | None:
     if value is None or isinstance(value, date):
         return value
     try:
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", value):
+            raise ValueError("not in the form YYYY-MM-DD")
         return date.fromisoformat(value)
     except ValueError as err:
         raise ValueError(f"{label} must be a date in YYYY-MM-DD form, got {value!r}") from err
@@ -101,7 +104,8 @@ def match_count_series(recent: DataFrame) -> DataFrame:
     axis (all dates present) is gathered by a window over those few map rows; each map's
     counts are then read along the axis from its date-to-count map.
     """
-    per_map = recent.groupBy("map_name").agg(
+    named = recent.groupBy("map_name", "date").agg(F.sum("match_cnt").alias("match_cnt"))  # maps may share a name
+    per_map = named.groupBy("map_name").agg(
         F.map_from_entries(F.collect_list(F.struct("date", "match_cnt"))).alias("__by_date"),
         F.collect_list("date").alias("__dates"))
     everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,6 +1,6 @@
 """Approximate answers with stated error bounds, from Spark's mergeable sketches.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile summary
+HyperLogLog (``hll_sketch_agg``) and the Greenwald-Khanna quantile summary
 (``percentile_approx``) are both aggregated partially on every task and merged after
 the shuffle, so a day or map holding a third of all rows costs one small sketch per
 task, not a sort of its rows.
@@ -8,15 +8,22 @@ task, not a sort of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duelstat.operators.activity import active_player_days
 
-# Relative standard deviation of the distinct-count sketches: with 1% the estimates
-# stay within 3% of the exact count with overwhelming probability, and small counts
-# are counted exactly by the sketch's sparse representation.
-DISTINCT_RSD = 0.01
+# Two to this power is the largest number of registers of a distinct-count sketch. Its relative
+# standard deviation is then below 1%, so estimates stay within 5% with overwhelming
+# probability. A sketch keeps few values as they are, so small counts are nearly exact
+# and their sketches small.
+DISTINCT_REGISTERS_LOG2 = 14
+
+
+def approx_distinct(column: str) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_REGISTERS_LOG2)), F.lit(0))
+
+
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -28,12 +35,12 @@ REPORT_SHARE = 0.0095
 def approx_daily_active_players(pings: DataFrame, player_matches: DataFrame) -> DataFrame:
     days = active_player_days(pings, player_matches).select("date", "user_id")
     return days.groupBy("date").agg(
-        F.greatest(F.approx_count_distinct("user_id", DISTINCT_RSD), F.lit(1))
+        F.greatest(approx_distinct("user_id"), F.lit(1))
         .cast("double").alias("approx_active_players"))
 
 
 def approx_distinct_opponents(player_matches: DataFrame) -> DataFrame:
-    est = F.approx_count_distinct("opponent_id", DISTINCT_RSD)
+    est = approx_distinct("opponent_id")
     grouped = player_matches.groupBy("user_id").agg(F.count(F.lit(1)).alias("matches"), est.alias("__est"))
     bounded = F.least(F.greatest(F.col("__est"), F.lit(1)), F.col("matches"))
     return grouped.select("user_id", "matches", bounded.cast("double").alias("approx_opponents"))

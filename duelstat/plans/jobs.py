@@ -26,7 +26,7 @@ log = logging.getLogger("duelstat")
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
-    return TableStore.in_shared_dir(spark, namespace_for(os.path.abspath(data_dir)))
+    return TableStore.in_shared_dir(spark, namespace_for(data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)))
 
 
 def model(spark: SparkSession, data_dir: str, persist: bool = False) -> GameModel:
@@ -121,7 +121,7 @@ def merge_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each landed file of the delivery once and return the merged event log."""
     log_ = event_log(spark, data_dir)
     applied = log_.apply(tables.read_event_lines(spark, data_dir))
-    log.info("applied %d delivery files", len(applied))
+    log.info("applied %d delivery files", applied)
     return log_.events()
 
 
@@ -318,6 +318,7 @@ def resolve_map(spark: SparkSession, data_dir: str, name: str = reports.DEFAULT_
 def map_report(spark: SparkSession, data_dir: str, name: str = reports.DEFAULT_MAP,
                date_from: str | None = None, date_to: str | None = None) -> DataFrame:
     m = model(spark, data_dir)
+    reports.resolve_map(m.catalog, name)  # an unknown name fails before any table is built
     return reports.map_report(m.map_stats, m.catalog, name, date_from, date_to)
 
 

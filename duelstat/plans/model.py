@@ -91,7 +91,9 @@ class GameModel:
 
     @cached_property
     def clean_events(self) -> DataFrame:
-        clean = cleaning.clean_from_extracted(self.extracted, self.catalog)
+        # Both branches of the cleaning read the parsed events, so they are parsed and stored once.
+        parsed = stage_table(self.extracted, "parsed_events") if self.materialize else self.extracted
+        clean = cleaning.clean_from_extracted(parsed, self.catalog)
         return self._shared("clean_events", clean, partition_by=("event_type",), reused=True)
 
     # -- users and sessions -----------------------------------------------------------

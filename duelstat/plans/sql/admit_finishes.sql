@@ -1,15 +1,13 @@
--- Finishes whose rank by (ts, id) is at most the number of starts at or before them.
-WITH counted AS (
-  SELECT f.*,
-    (SELECT count(*) FROM collapse_starts AS s
-      WHERE s.player_a = f.player_a AND s.player_b = f.player_b
-        AND s.map_id IS NOT DISTINCT FROM f.map_id AND s.ts <= f.ts) AS starts_so_far,
-    (SELECT count(*) FROM collapse_finishes AS g
-      WHERE g.player_a = f.player_a AND g.player_b = f.player_b
-        AND g.map_id IS NOT DISTINCT FROM f.map_id
-        AND (g.ts < f.ts OR (g.ts = f.ts AND g.id <= f.id))) AS finish_rank
-  FROM collapse_finishes AS f)
+-- A running tally of each pair and map: a finish is admitted while no more finishes than starts have happened.
+WITH timeline AS (
+  SELECT player_a, player_b, map_id, ts, id, NULL AS outcome, 1 AS started, 0 AS finished FROM collapse_starts
+  UNION ALL
+  SELECT player_a, player_b, map_id, ts, id, outcome, 0, 1 FROM collapse_finishes),
+tally AS (
+  SELECT *, sum(started - finished) OVER (PARTITION BY player_a, player_b, map_id
+                                          ORDER BY ts, finished, id, outcome ROWS UNBOUNDED PRECEDING) AS balance
+  FROM timeline)
 SELECT id, player_a, player_b, map_id, ts, outcome,
        row_number() OVER (PARTITION BY player_a, player_b, map_id ORDER BY ts, id, outcome) AS seq
-FROM counted
-WHERE finish_rank <= starts_so_far
+FROM tally
+WHERE finished = 1 AND balance >= 0

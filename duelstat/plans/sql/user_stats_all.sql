@@ -1,21 +1,11 @@
--- One overall profile per distinct (user_id, username, country).
-WITH g AS (
-  SELECT user_id, username, country, arg_min(ts, (ts, id)) AS first_ts
-  FROM build_users GROUP BY user_id, username, country),
-fav AS (
-  SELECT user_id, map_id, win_ratio,
-         row_number() OVER (PARTITION BY user_id ORDER BY win_ratio DESC, map_id) AS rn
-  FROM (SELECT user_id, map_id,
-               sum(CASE WHEN outcome = 1.0 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS win_ratio
-        FROM build_player_matches GROUP BY user_id, map_id))
-SELECT g.user_id, g.username, g.country,
-  (SELECT min(c.map_name) FROM fav JOIN map_catalog AS c ON c.map_id = fav.map_id
-    WHERE fav.user_id = g.user_id AND fav.rn = 1) AS fav_map,
-  (SELECT fav.win_ratio FROM fav WHERE fav.user_id = g.user_id AND fav.rn = 1) AS fav_map_win_ratio,
-  (SELECT sum(duration)::BIGINT FROM sessions_by_user AS s WHERE s.user_id = g.user_id) AS total_playtime,
-  coalesce((SELECT sum(CASE WHEN outcome = 1.0 THEN 1 ELSE 0 END)::DOUBLE / count(*)
-            FROM build_player_matches AS p WHERE p.user_id = g.user_id), 0.0) AS total_win_ratio,
-  DATE '1970-01-01' + CAST(floor(g.first_ts / 86400) AS INTEGER) AS registration_date,
-  (SELECT avg_matches_per_session FROM matches_per_session AS m WHERE m.user_id = g.user_id)
-    AS avg_matches_per_session
-FROM g
+-- One overall profile per distinct (user_id, username, country), joined from the single statistics.
+WITH profile AS (
+  SELECT user_id, username, country, arg_min(ts, (ts, id)) AS registered
+  FROM build_users GROUP BY ALL)
+SELECT user_id, username, country, fav_map, fav_map_win_ratio, total_playtime, total_win_ratio,
+       DATE '1970-01-01' + CAST(floor(registered / 86400) AS INTEGER) AS registration_date, avg_matches_per_session
+FROM profile
+LEFT JOIN favorite_map USING (user_id)
+LEFT JOIN total_playtime USING (user_id)
+LEFT JOIN total_win_ratio USING (user_id)
+LEFT JOIN matches_per_session USING (user_id)

@@ -49,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is configured."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if "://" not in fallback and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         os.makedirs(fallback, exist_ok=True) if "://" not in fallback else None
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
@@ -58,7 +60,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return path.rstrip("/")
 
 
-def stage_table(df, label: str):
+def stage_table(df, label: str, partition_by: tuple[str, ...] = ()):
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
     Iterative jobs call this once per round: the next round starts from plain files,
@@ -69,5 +71,6 @@ def stage_table(df, label: str):
 
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/duelstat/staging/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 The event log is the loaded base table plus every applied delivery file.  Applying a
 delivery writes the parsed rows of all pending files into one new batch folder
-(partitioned by file) and its malformed lines into a quarantine folder; only then is
+and its malformed lines into a quarantine folder; only then is
 one ledger record per file appended to ``_applied``.  A reader takes, for every file,
 the batch of its first ledger record.  So a file is applied entirely or not at all
 (a batch without ledger records is never read), and at most once (files already in the
@@ -61,8 +61,7 @@ class EventLog:
             return None
         paths = [self._path(f"{kind}/batch={b}") for b in batches]
         rows = (self.spark.read.option("basePath", self._path(kind)).parquet(*paths))
-        return rows.join(F.broadcast(ledger) if len(batches) < 10_000 else ledger,
-                         ["batch", "file_name"], "left_semi")
+        return rows.join(ledger, ["batch", "file_name"], "left_semi")
 
     def delivered(self) -> DataFrame | None:
         return self._batch_rows("rows")
@@ -77,21 +76,16 @@ class EventLog:
             return self.base
         return self.base.unionByName(delivered.select(*EVENT_COLUMNS))
 
-    def apply(self, lines: DataFrame) -> list[str]:
-        """Apply the files of ``lines`` that are not yet in the ledger; returns their names."""
+    def apply(self, lines: DataFrame) -> int:
+        """Apply the files of ``lines`` that are not yet in the ledger; returns how many."""
         done = self.ledger().select("file_name")
         pending = lines.join(done, "file_name", "left_anti")
-        names = [r["file_name"] for r in pending.select("file_name").distinct().collect()]
-        if not names:
-            return []
+        if not pending.limit(1).count():
+            return 0
         batch = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         parsed, quarantine = parse_event_lines(pending)
-        parsed.write.mode("errorifexists").partitionBy("file_name").parquet(
-            self._path(f"rows/batch={batch}"))
-        quarantine.write.mode("errorifexists").partitionBy("file_name").parquet(
-            self._path(f"quarantine/batch={batch}"))
-        stored_rows = self.spark.read.parquet(self._path(f"rows/batch={batch}"))
-        stored_bad = self.spark.read.parquet(self._path(f"quarantine/batch={batch}"))
+        stored_rows = self._stored(parsed, f"rows/batch={batch}")
+        stored_bad = self._stored(quarantine, f"quarantine/batch={batch}")
         rows = stored_rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
         bad = stored_bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined"))
         files = pending.select("file_name").distinct()
@@ -100,5 +94,10 @@ class EventLog:
                           F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                           F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
                           F.lit(time.time_ns()).alias("applied_at")))
-        record.coalesce(1).write.mode("append").json(self._path("_applied"))
-        return names
+        record.write.mode("append").json(self._path("_applied"))
+        return self.ledger().where(F.col("batch") == batch).count()
+
+    def _stored(self, rows: DataFrame, part: str) -> DataFrame:
+        """``rows`` written and read back with their own schema, which also holds for no rows."""
+        rows.write.mode("errorifexists").parquet(self._path(part))
+        return self.spark.read.schema(rows.schema).parquet(self._path(part))

@@ -10,11 +10,12 @@ stays readable, and re-running a job replaces results instead of appending to th
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("version", T.StringType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("table_schema", T.StringType()),
 ])
 
 
@@ -49,23 +51,27 @@ class TableStore:
     def _commits(self, name: str) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path(name)}/_commits")
 
-    def current_version(self, name: str) -> str | None:
+    def _last_commit(self, name: str) -> Row | None:
         try:
-            row = self._commits(name).orderBy(F.col("seq").desc()).select("version").first()
+            return self._commits(name).orderBy(F.col("seq").desc()).first()
         except Exception as err:  # no commit log yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
+
+    def current_version(self, name: str) -> str | None:
+        row = self._last_commit(name)
         return None if row is None else row["version"]
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
+        row = self._last_commit(name)
+        if row is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.path(name)}/{version}")
+        schema = T.StructType.fromJson(json.loads(row["table_schema"]))
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{row['version']}")
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
               columns: Sequence[str] | None = None) -> DataFrame:
@@ -79,9 +85,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        stored = self.spark.read.parquet(target)
+        stored = self.spark.read.schema(df.schema).parquet(target)  # a table without rows may hold no file
         rows = stored.count()
-        record = self.spark.createDataFrame([(time.time_ns(), version, rows)], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(time.time_ns(), version, rows, df.schema.json())], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.path(name)}/_commits")
         cols = list(columns) if columns else list(df.columns)
         return stored.select(*cols)

@@ -54,10 +54,10 @@ def test_merge_applies_each_file_once(spark):
                                  "id long, ts long, event_type string, user_id string, event_data string")
     root = f"{shared_dir(spark)}/test-merge-{os.getpid()}-{tempfile.mktemp(dir='').strip('/')}"
     log = EventLog(spark, base, root)
-    assert sorted(log.apply(delivery(spark))) == ["f1", "f2"]
+    assert log.apply(delivery(spark)) == 2
     first = sorted((tuple(r) for r in log.events().collect()), key=str)
     assert len(first) == 1 + 4
-    assert log.apply(delivery(spark)) == []
+    assert log.apply(delivery(spark)) == 0
     assert sorted((tuple(r) for r in EventLog(spark, base, root).events().collect()), key=str) == first
     assert sorted((q.file_name, q.line_no) for q in log.quarantine().collect()) == [("f2", 1), ("f2", 2)]
 
