@@ -12,23 +12,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TEXT_FIELDS = ("username", "country", "device_os", "state", "opponent_id", "map_id")
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def marked_array(text: Column) -> Column:
+    """``text`` in a JSON array, before a number that follows from it.
+
+    Spark's JSON parsers stop after the first value and ignore what follows.  In this array
+    the number is the second element only if ``text`` is one whole JSON value.
+    """
+    return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+
+
+def is_whole_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object and nothing else; keys may repeat."""
+    parts = F.from_json(marked_array(text), "array<string>", STRICT_JSON)
+    whole = F.get(parts, F.lit(1)) == F.xxhash64(text).cast("string")
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))
 
 
 def parse_payload(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT; broken text, NULL or non-objects give no fields."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(col)
+    parts = F.try_parse_json(marked_array(col))
+    return F.when(F.try_variant_get(parts, "$[1]", "bigint") == F.xxhash64(col),
+                  F.try_variant_get(parts, "$[0]", "variant"))
+
 
+def text_field(variant: Column, key: str, text: Column) -> Column:
+    """A top-level field as text: strings verbatim, scalars as JSON text, containers NULL.
 
-def text_field(variant: Column, key: str) -> Column:
-    """A top-level field as text: strings verbatim, scalars as JSON text, containers NULL."""
+    A VARIANT keeps a number's value but not its spelling, so numbers are read from ``text``.
+    """
     path = f"$.{key}"
     as_text = F.try_variant_get(variant, path, "string")
-    maybe_container = as_text.startswith("{") | as_text.startswith("[")
     kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
     is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(maybe_container & is_container, F.lit(None).cast("string")).otherwise(as_text)
+    spelled = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same_value = F.filter(spelled, lambda number: number.try_cast("double") == as_text.try_cast("double"))
+    as_written = F.coalesce(F.get(same_value, F.lit(0)), as_text)
+    return (F.when(as_text.rlike(r"^[{\[]") & is_container, F.lit(None).cast("string"))
+            .when(as_text.rlike(r"^-?[0-9][0-9.E-]*$") & (kind != "STRING"), as_written)
+            .otherwise(as_text))
 
 
 def number_field(variant: Column, key: str) -> Column:
@@ -37,11 +62,3 @@ def number_field(variant: Column, key: str) -> Column:
     value = F.try_variant_get(variant, path, "double")
     kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
     return F.when(value.isNotNull() & (kind != F.lit("STRING")), value)
-
-
-def payload_columns(text: Column | str) -> dict[str, Column]:
-    """Every known payload field, keyed by its output column name."""
-    variant = parse_payload(text)
-    cols = {name: text_field(variant, name) for name in TEXT_FIELDS}
-    cols["outcome"] = number_field(variant, "outcome")
-    return cols

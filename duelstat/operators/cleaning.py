@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from duelstat.functions.payload import parse_payload, payload_columns, text_field, number_field
+from duelstat.functions.payload import number_field, parse_payload, text_field
 from duelstat.sources.catalog import MapCatalog
 from duelstat.sources.tables import EVENT_COLUMNS
 
@@ -78,7 +78,7 @@ def extract_payload(events: DataFrame) -> DataFrame:
     keep = [c for c in events.columns]
     parsed = events.withColumn("__payload", parse_payload("event_data"))
     v = F.col("__payload")
-    fields = [text_field(v, name).alias(name) for name in PAYLOAD_COLUMNS if name != "outcome"]
+    fields = [text_field(v, name, F.col("event_data")).alias(name) for name in PAYLOAD_COLUMNS if name != "outcome"]
     return parsed.select(*keep, *fields, number_field(v, "outcome").alias("outcome"))
 
 
@@ -171,7 +171,8 @@ def clean_from_extracted(extracted: DataFrame, catalog: MapCatalog) -> DataFrame
     is_report = F.col("event_type").isin(MATCH_START, MATCH_FINISH)
     others = valid.where(~is_report)
     reports = mirror_rescue(valid.where(is_report), catalog).where("__keep")
-    return others.select(*CLEAN_COLUMNS).unionByName(reports.select(*CLEAN_COLUMNS))
+    columns = [c for c in CLEAN_COLUMNS if c in extracted.columns]
+    return others.select(*columns).unionByName(reports.select(*columns))
 
 
 def clean_events(raw: DataFrame, catalog: MapCatalog) -> DataFrame:
@@ -227,7 +228,3 @@ def annotate_events(raw: DataFrame, catalog: MapCatalog) -> DataFrame:
 
 def rejected_events(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
-
-
-def clean_from_annotated(annotated: DataFrame) -> DataFrame:
-    return annotated.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)

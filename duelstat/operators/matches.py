@@ -180,7 +180,3 @@ def player_matches(matches: DataFrame) -> DataFrame:
                            F.inline(F.array(side_a, side_b)))
     return sides.select("user_id", "opponent_id", "map_id", "start_ts", "finish_ts", "outcome",
                         utc_date("finish_ts").alias("date"))
-
-
-def starts_and_finishes(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return reports_of(clean, MATCH_START), reports_of(clean, MATCH_FINISH)

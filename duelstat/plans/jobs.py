@@ -24,13 +24,25 @@ from duelstat.sources.store import TableStore, namespace_for
 
 log = logging.getLogger("duelstat")
 
+#: Stored table with the state of the input that the published tables were built from.
+REFRESHED = "refreshed_from"
+
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore.in_shared_dir(spark, namespace_for(data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)))
 
 
 def model(spark: SparkSession, data_dir: str, persist: bool = False) -> GameModel:
-    return GameModel.from_dir(spark, data_dir, store=store_for(spark, data_dir) if persist else None)
+    """The tables of ``data_dir``: to be built and stored, or to answer a question.
+
+    Answers come from the tables that ``full_refresh`` published, if the log and the catalog
+    have not changed since. Otherwise they are built from the log, without its payload texts.
+    """
+    store = store_for(spark, data_dir)
+    if persist:
+        return GameModel.from_dir(spark, data_dir, store=store)
+    current = store.exists(REFRESHED) and store.read(REFRESHED).first()["state"] == tables.input_state(spark, data_dir)
+    return GameModel.from_dir(spark, data_dir, published=store if current else None, keep_payload=False)
 
 
 # -- cleaning ---------------------------------------------------------------------------
@@ -82,7 +94,7 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unregistered_players(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return activity.unregistered_players(m.users, m.sessions_by_user, m.player_matches)
+    return activity.unregistered_players(m.users, m.session_table, m.player_matches)
 
 
 def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +212,7 @@ def favorite_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.total_playtime(model(spark, data_dir).sessions_by_user).select("user_id", "total_playtime")
+    return profiles.total_playtime(model(spark, data_dir).session_table).select("user_id", "total_playtime")
 
 
 def total_win_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +222,7 @@ def total_win_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matches_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return profiles.matches_per_session(m.users, m.sessions_by_user, m.player_matches)
+    return profiles.matches_per_session(m.users, m.session_table, m.player_matches)
 
 
 def map_win_ratios_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +236,7 @@ def favorite_map_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_playtime_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.total_playtime(model(spark, data_dir).sessions_by_user, ("user_id", "device_os"))
+    return profiles.total_playtime(model(spark, data_dir).session_table, ("user_id", "device_os"))
 
 
 def total_win_ratio_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +245,7 @@ def total_win_ratio_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matches_per_session_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return profiles.matches_per_session_by_os(m.sessions_by_user, m.match_os)
+    return profiles.matches_per_session_by_os(m.session_table, m.match_os)
 
 
 def user_stats_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +285,7 @@ def map_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_players_by_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return activity.top_players_by_playtime(m.users, profiles.total_playtime(m.sessions_by_user))
+    return activity.top_players_by_playtime(m.users, profiles.total_playtime(m.session_table))
 
 
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +294,7 @@ def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return activity.player_daily_activity(m.sessions_by_user, m.player_matches)
+    return activity.player_daily_activity(m.session_table, m.player_matches)
 
 
 def daily_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,12 +303,12 @@ def daily_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_length_by_os_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.session_length_by_os_day(model(spark, data_dir).sessions_by_user)
+    return activity.session_length_by_os_day(model(spark, data_dir).session_table)
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return activity.country_summary(m.users, profiles.total_playtime(m.sessions_by_user),
+    return activity.country_summary(m.users, profiles.total_playtime(m.session_table),
                                     profiles.total_win_ratio(m.users, m.player_matches))
 
 
@@ -340,8 +352,15 @@ def _refresh(m: GameModel) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the nine derived tables; each replaces its previous version atomically."""
-    return _refresh(model(spark, data_dir, persist=True))
+    """Rebuild the nine derived tables; each replaces its previous version atomically.
+
+    Reports use them once all are written, until the input changes.
+    """
+    state = tables.input_state(spark, data_dir)
+    m = model(spark, data_dir, persist=True)
+    counts = _refresh(m)
+    m.store.write(spark.createDataFrame([(state,)], "state string"), REFRESHED)
+    return counts
 
 
 def refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +395,7 @@ def approx_match_duration_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_duration_quantiles(model(spark, data_dir).sessions_by_user, "device_os", "sessions")
+    return sketches.approx_duration_quantiles(model(spark, data_dir).session_table, "device_os", "sessions")
 
 
 def approx_heavy_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ later steps start from stored files: the lineage stays short and a lost executor
 one stage, not the whole model.  Without a store, the tables that several later steps
 read (clean events, sessions, matches, match sessions) are written to the shared
 folder as Parquet and read back instead, unless ``materialize=False`` asks for one
-lazy plan end to end.
+lazy plan end to end.  With ``published``, shared tables are read from that store and not
+built at all.  ``keep_payload=False`` leaves the payload text out of the clean events.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +37,26 @@ SHARED_TABLES = ("clean_events", "users", "sessions", "matches", "player_matches
                  "player_match_sessions", "user_stats_all", "user_stats_os", "map_stats")
 
 
+def shared_table(build: Callable[["GameModel"], DataFrame]) -> cached_property:
+    """A table of the model that is read from the published ones, where there are any."""
+    def table(model: "GameModel") -> DataFrame:
+        return build(model) if model.published is None else model.published.read(build.__name__)
+
+    return cached_property(table)
+
+
 class GameModel:
     """Derived tables of one event log and map catalog."""
 
     def __init__(self, spark: SparkSession, events: DataFrame, raw_maps: DataFrame, *,
-                 store: TableStore | None = None, gap: int = sessions.SESSION_GAP_SECONDS,
+                 store: TableStore | None = None, published: TableStore | None = None, keep_payload: bool = True, gap: int = sessions.SESSION_GAP_SECONDS,
                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS, materialize: bool = True):
         self.spark = spark
         self.events = events
         self.raw_maps = raw_maps
         self.store = store
+        self.published = published
+        self.keep_payload = keep_payload
         self.gap = gap
         self.chunk_seconds = chunk_seconds
         self.materialize = materialize
@@ -60,7 +72,7 @@ class GameModel:
         if self.store is not None:
             return self.store.write(df, name, partition_by=partition_by, columns=df.columns)
         if reused and self.materialize:
-            return stage_table(df, name)
+            return stage_table(df, name, partition_by)
         return df
 
     # -- dimension --------------------------------------------------------------------
@@ -89,15 +101,16 @@ class GameModel:
     def annotated(self) -> DataFrame:
         return cleaning.annotate_events(self.events, self.catalog)
 
-    @cached_property
+    @shared_table
     def clean_events(self) -> DataFrame:
         # Both branches of the cleaning read the parsed events, so they are parsed and stored once.
-        parsed = stage_table(self.extracted, "parsed_events") if self.materialize else self.extracted
+        parsed = self.extracted if self.keep_payload else self.extracted.drop("event_data")
+        parsed = stage_table(parsed, "parsed_events") if self.materialize else parsed
         clean = cleaning.clean_from_extracted(parsed, self.catalog)
         return self._shared("clean_events", clean, partition_by=("event_type",), reused=True)
 
     # -- users and sessions -----------------------------------------------------------
-    @cached_property
+    @shared_table
     def users(self) -> DataFrame:
         users = self.clean_events.where(F.col("event_type") == cleaning.REGISTRATION).select(
             "id", "user_id", "username", "country", "device_os", "ts")
@@ -120,7 +133,7 @@ class GameModel:
         by_user = sessions.sessions_by_user(self.flagged_pings)
         return stage_table(by_user, "sessions_by_user") if self.materialize and self.store is None else by_user
 
-    @cached_property
+    @shared_table
     def sessions(self) -> DataFrame:
         numbered = sessions.number_sessions(self.spark, self.sessions_by_user)
         return self._shared("sessions", numbered)
@@ -156,7 +169,7 @@ class GameModel:
     def admitted_finishes(self) -> DataFrame:
         return matches.admit_finishes(self.ranked_reports, self.chunk_seconds)
 
-    @cached_property
+    @shared_table
     def matches(self) -> DataFrame:
         paired = matches.pair_matches(self.sequenced_starts, self.admitted_finishes)
         return self._shared("matches", paired, reused=True)
@@ -165,15 +178,19 @@ class GameModel:
     def matches_dated(self) -> DataFrame:
         return matches.date_matches(self.matches)
 
-    @cached_property
+    @shared_table
     def player_matches(self) -> DataFrame:
         return self._shared("player_matches", matches.player_matches(self.matches))
 
-    @cached_property
+    @shared_table
     def player_match_sessions(self) -> DataFrame:
         attributed = sessions.attribute_sessions(self.player_matches, self.sessions, self.chunk_seconds)
         return self._shared("player_match_sessions", attributed)
 
+    @property
+    def sessions_are_numbered(self) -> bool:
+        return self.store is not None or self.published is not None or "sessions" in self.__dict__
+
     @cached_property
     def match_os(self) -> DataFrame:
         """Player matches with the OS of the session they finished in.
@@ -181,7 +198,7 @@ class GameModel:
         Statistics need only the OS, so without a store this skips the global session
         numbering and attributes against per-player sessions directly.
         """
-        if self.store is not None or "sessions" in self.__dict__:
+        if self.sessions_are_numbered:
             return self.player_match_sessions
         by_user = self.sessions_by_user.withColumnRenamed("session_no", "session_id")
         attributed = sessions.attribute_sessions(self.player_matches, by_user, self.chunk_seconds)
@@ -190,18 +207,18 @@ class GameModel:
     @cached_property
     def session_table(self) -> DataFrame:
         """Sessions for statistics: numbered if already built, else per-player sessions."""
-        if self.store is not None or "sessions" in self.__dict__:
+        if self.sessions_are_numbered:
             return self.sessions
         return self.sessions_by_user
 
     # -- statistics -------------------------------------------------------------------
-    @cached_property
+    @shared_table
     def user_stats_all(self) -> DataFrame:
         stats = profiles.user_stats_all(self.users, self.session_table, self.player_matches,
                                         self.catalog)
         return self._shared("user_stats_all", stats)
 
-    @cached_property
+    @shared_table
     def user_stats_os(self) -> DataFrame:
         stats = profiles.user_stats_os(self.users, self.session_table, self.match_os, self.catalog)
         return self._shared("user_stats_os", stats)
@@ -210,7 +227,7 @@ class GameModel:
     def daily_map_activity(self) -> DataFrame:
         return maps.daily_map_activity(self.matches_dated)
 
-    @cached_property
+    @shared_table
     def map_stats(self) -> DataFrame:
         stats = maps.map_stats(self.matches_dated, self.player_matches, self.users)
         return self._shared("map_stats", stats)

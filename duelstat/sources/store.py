@@ -71,7 +71,8 @@ class TableStore:
         if row is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         schema = T.StructType.fromJson(json.loads(row["table_schema"]))
-        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{row['version']}")
+        stored = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{row['version']}")
+        return stored.select(*schema.names)  # partition columns are read last
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
               columns: Sequence[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ apply to every downstream query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EVENT_SCHEMA = T.StructType([
@@ -47,6 +48,20 @@ def read_map_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MAP_CATALOG_SCHEMA).parquet(table_path(data_dir, "map_catalog"))
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A short text that changes whenever a file of the event log or the map catalog does.
+
+    Files are only listed, not read.
+    """
+    def listed(name: str) -> DataFrame:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+        return files.select("path", "length", "modificationTime")
+
+    files = listed("game_events").unionByName(listed("map_catalog"))
+    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return ":".join(str(value) for value in state.first())
+
+
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A landed delivery of raw JSON lines, one row per line with its file and line number."""
     return spark.read.schema(EVENT_LINES_SCHEMA).parquet(table_path(data_dir, "event_lines"))
