@@ -1,7 +1,7 @@
 """Split html into its text blocks, and invent labelled pages to learn from.
 
 A block is the text between two block-level tags, with the path of open tags above it. Scripts,
-styles, comments and the page's head hold no blocks.
+styles, comments and the page's title hold no blocks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,11 @@ from typing import NamedTuple
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template head title iframe object svg math canvas textarea select".split())
+HIDDEN = frozenset("script style noscript template title iframe object svg math canvas textarea select".split())
+#: Hidden elements whose content is no markup: only their own end tag ends them.
+UNPARSED = frozenset("script style noscript title iframe textarea".split())
+#: Elements that, like those inside them, are empty when their tag ends in a slash.
+FOREIGN = frozenset({"svg", "math"})
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements of the first kind end when one of the second kind begins.
 ENDS_BEFORE = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header "
@@ -28,12 +32,28 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+UNPARSED_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I) for name in UNPARSED}
+BODY = re.compile(r"<body(?=[\s/>])", re.I)
+
+
 class Block(NamedTuple):
     path: tuple[str, ...]  # open tags, outermost first, each with its class, id and role words
     text: str
     linked: bool  # all of the text lies in links
 
 
+def after_unparsed(html: str, name: str, at: int) -> int:
+    """Where markup goes on after an element whose content starts at ``at``.
+
+    One without an end tag ends where the body begins, or else with the page.
+    """
+    end = UNPARSED_END[name].search(html, at)
+    if end:
+        return end.end()
+    body = BODY.search(html, at)
+    return body.start() if body else len(html)
+
+
 def blocks_of(html: str) -> list[Block]:
     """Text blocks in page order, entities decoded and white space folded; markup may be broken."""
     found: list[Block] = []
@@ -56,19 +76,22 @@ def blocks_of(html: str) -> list[Block]:
         if not links and not piece.isspace():
             plain += len(piece)
 
-    for mark in MARKUP.finditer(html):
+    while mark := MARKUP.search(html, at):
         if hidden is None and mark.start() > at:
             add(html[at:mark.start()])
         at = mark.end()
         name = (mark[2] or "").lower()
-        if not name:
+        if not name or name == "head":  # all that may stand in a head is hidden or void, so its end can be left out
+            continue
+        empty = mark[3].endswith("/") and (name in FOREIGN or hidden in FOREIGN)
+        if name in UNPARSED and not mark[1] and not empty:
+            at = after_unparsed(html, name, at)
             continue
         if hidden is not None:
-            hidden = None if mark[1] and name == hidden or hidden == "head" and name == "body" else hidden
-            if name != "body":
-                continue
+            hidden = None if mark[1] and name == hidden else hidden
+            continue
         if name in HIDDEN and not mark[1]:
-            hidden = name
+            hidden = None if empty else name
             continue
         if name in INLINE:
             links = max(0, links + (-1 if mark[1] else 1)) if name == "a" else links

@@ -28,6 +28,14 @@ def test_blocks_of_broken_markup():
     assert blocks_of("") == blocks_of("<") [:0] == blocks_of("<!-- open <p>x") == []
 
 
+@pytest.mark.parametrize("before", [
+    "<body><script>for(i=0;i<n;i++){f(i)}</script>", "<body><style>a>b{c:'<d'}</STYLE >", "<body><svg width='1'/>",
+    "<body><svg><title/><g/></svg>", "<body><svg><script>a<b</script></svg>", "<head><title>t</title><meta name=x>",
+    "<head><title>t</title><script>if(a<b)c()</script>", "<head><title>t</head><body>"])
+def test_hidden_elements_end_where_they_should(before):
+    assert [b.text for b in blocks_of(f"<html>{before}<article><p>One</p><p>two</p></article>")] == ["One", "two"]
+
+
 def test_gradients_match_differences():
     blocks = [invented_page(Random(i)) for i in range(4)]
     pages, labels = [main_text.block_vectors(b) for b, _ in blocks], [l for _, l in blocks]
