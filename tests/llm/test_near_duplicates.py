@@ -76,3 +76,15 @@ def test_kept_rows_are_unchanged(documents):
     frame = documents(["a b c d e f", "x y", "A B c d e f", None])
     assert [tuple(r) for r in near_duplicates.keep_representatives(frame).orderBy("doc_id").collect()] == [
         tuple(r) for r in frame.where("doc_id <> 2").orderBy("doc_id").collect()]
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    big = 2 ** 60 + 1
+    texts = [(None, "only one of its kind"), (None, "a b c d e f"), (7, "a b c d e f"), (7, "A b c d e f"), (7, "g h i j k l"),
+             (3, "g h i j k l"), (7, "quite another text here"), (None, "m n o p q r"), (None, "m n o p q r"), (big, "s t u v w x")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.lower()) for r in near_duplicates.keep_representatives(frame).collect()]
+    assert sorted(kept, key=str) == sorted([(None, "only one of its kind"), (7, "a b c d e f"), (3, "g h i j k l"),
+                                            (7, "quite another text here"), (None, "m n o p q r"), (big, "s t u v w x")], key=str)
+    rows = near_duplicates.near_duplicates(frame).collect()
+    assert len(rows) == len(texts) and sum(r.kept for r in rows) == len(kept)
