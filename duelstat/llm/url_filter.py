@@ -1,8 +1,9 @@
 """Allow or block pages by URL rules and, where no rule speaks, by their host's standing.
 
-Standing spreads over links between hosts: trust follows links from trusted hosts
-(personalised PageRank), distrust runs against the links, from blocked hosts to those that
-link to them. A host is blocked when more distrust than trust reaches it.
+Standing spreads over links: a host is trusted by the share of the links to it that come from
+trusted hosts, and distrusted by the share of its own links that lead to distrusted ones. Both
+lie between 0 and 1, however many hosts are known. A host is blocked when most of its links
+lead to distrusted hosts and its distrust is clearly above its trust.
 """
 
 from __future__ import annotations
@@ -33,7 +34,14 @@ RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/"),
 #: Parts of host names that make a host a seed of distrust.
 BLOCKED_NAMES = ("adult", "ads-track", "casino", "cheap-pills", "free-bets", "spam")
 
-LINK = r"(?i)\b(?:href|src)\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s<>]+)"
+#: Links with their host, which is empty for those inside the site; no anchors, mail addresses or scripts.
+LINK = (r"(?i)\b(?:href|src)\s*+=\s*+[\"']?+\s*+(?!#|(?!https?://)[a-z][a-z0-9+.-]*+:)"
+        r"(?:(?:https?:)?//([^/?#\"'\s<>]+))?")
+#: How much standing is left after one link.
+DAMPING = 0.85
+#: A host is blocked from this distrust on, if it is also so many times its trust.
+MOST = 0.5
+CLEARLY = 2
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -55,12 +63,12 @@ def best_rule(rules: Sequence[UrlRule], host: Column, path: Column, field: str)
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(source, target, links) between different hosts, from the links in each page's html."""
+    """(source, target, links) from the links in each page's html; links inside a host have it on both sides."""
     host, _ = host_and_path(F.col("url"))
     links = pages.select(host.alias("source"), F.explode(F.regexp_extract_all(
         F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1))).alias("target"))
-    return (links.select("source", lower_ascii(F.col("target")).alias("target"))
-            .where((F.col("source") != "") & (F.col("source") != F.col("target")))
+    target = F.when(F.col("target") == "", F.col("source")).otherwise(lower_ascii(F.col("target")))
+    return (links.select("source", target.alias("target")).where("source <> ''")
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
@@ -68,65 +76,82 @@ def _parent(host: Column) -> Column:
     return F.regexp_extract(host, r"^[^.]+\.(.+)$", 1)
 
 
-def spread_standing(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """Personalised PageRank of both kinds at once.
+def spread_standing(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """(host, kind, seed, score) for every host that standing of either kind reaches.
 
-    ``seeds`` has (host, kind, seed) with seeds of one kind adding up to 1; ``edges`` has (host,
-    kind, next, share). The change shrinks by ``damping`` each round, so the loop ends by itself.
+    ``seeds`` has (host, kind), and their score stays 1. ``edges`` has (host, kind, next, share),
+    where the shares of one ``next`` add up to ``DAMPING`` at most. The largest change shrinks by
+    that each round, so the loop ends by itself.
     """
-    scores = stage_table(seeds.withColumn("score", F.col("seed")), "standing")
+    scores = stage_table(seeds.select("host", "kind", F.lit(1.0).alias("seed"), F.lit(1.0).alias("score")), "standing")
     edges = stage_table(edges, "standing-edges")
     change = 1.0 if edges.limit(1).count() else 0.0
     while change > tolerance:
         moved = (edges.join(scores, ["host", "kind"])
-                 .select(F.col("next").alias("host"), "kind", (F.col("share") * F.col("score") * damping).alias("gain"),
+                 .select(F.col("next").alias("host"), "kind", (F.col("share") * F.col("score")).alias("gain"),
                          F.lit(0.0).alias("seed"), F.lit(0.0).alias("old")))
-        kept = scores.select("host", "kind", (F.col("seed") * (1 - damping)).alias("gain"), "seed", F.col("score").alias("old"))
+        kept = scores.select("host", "kind", F.lit(0.0).alias("gain"), "seed", F.col("score").alias("old"))
         fresh = stage_table(kept.unionByName(moved).groupBy("host", "kind").agg(
-            F.sum("gain").alias("score"), F.sum("seed").alias("seed"), F.sum("old").alias("old")), "standing")
-        change = fresh.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
+            F.max("seed").alias("seed"), F.greatest(F.max("seed"), F.sum("gain")).alias("score"), F.sum("old").alias("old")), "standing")
+        change = fresh.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
         scores = fresh.drop("old")
     return scores
 
 
-def blocked_hosts(pages: DataFrame, rules: Sequence[UrlRule] = RULES,
-                  blocked_names: Sequence[str] = BLOCKED_NAMES) -> DataFrame:
-    """Hosts that more distrust than trust reaches.
+def on_list(hosts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Those of ``hosts`` that are in ``listed`` themselves or lie below a host that is."""
+    parts = F.split("host", r"\.")
+    ends = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+    known = listed.select(lower_ascii(F.col("host")).alias("end"))
+    return hosts.select("host", F.explode(ends).alias("end")).join(known, "end", "left_semi").select("host").distinct()
+
+
+def blocked_hosts(pages: DataFrame, rules: Sequence[UrlRule] = RULES, blocked_names: Sequence[str] = BLOCKED_NAMES,
+                  listed: DataFrame | None = None) -> DataFrame:
+    """Seeds of distrust, and hosts that link mostly to distrusted hosts.
 
     Trusted seeds are hosts that a rule allows as a whole. A host and the subdomains seen of it
-    are linked both ways.
+    share their trust, but only subdomains take over distrust: one bad subdomain says little
+    about the site above it.
     """
     links = stage_table(host_links(pages), "host-links")
     own, _ = host_and_path(F.col("url"))
     hosts = stage_table(pages.select(own.alias("host")).union(links.select("target")).where("host <> ''").distinct(), "hosts")
     sites = (hosts.select(F.col("host").alias("source"), _parent(F.col("host")).alias("host")).join(hosts, "host")
              .select("source", F.col("host").alias("target"), F.lit(1).cast("long").alias("links")))
-    joined = links.union(sites).union(sites.select("target", "source", "links"))
-    both = (joined.select(F.col("source").alias("host"), F.lit("trust").alias("kind"), F.col("target").alias("next"), "links")
-            .union(joined.select("target", F.lit("distrust"), "source", "links")))
-    degree = both.groupBy("host", "kind").agg(F.sum("links").alias("all"))
-    edges = both.join(degree, ["host", "kind"]).select("host", "kind", "next", (F.col("links") / F.col("all")).alias("share"))
-    bad = F.col("host").rlike("|".join(blocked_names))
+    down = links.union(sites)
+    across = links.where("source <> target").union(sites).union(sites.select("target", "source", "links"))
+    both = (across.select(F.col("source").alias("host"), F.lit("trust").alias("kind"), F.col("target").alias("next"), "links")
+            .union(down.select("target", F.lit("distrust"), "source", "links")))
+    # A link inside a host leads to the host's own standing, which the weight of its other links takes in.
+    inside = F.when(F.col("host") == F.col("next"), F.col("links")).otherwise(0)
+    degree = both.groupBy("next", "kind").agg(F.sum(F.col("links") - DAMPING * inside).alias("all"))
+    edges = (both.where("host <> next").join(degree, ["next", "kind"])
+             .select("host", "kind", "next", (DAMPING * F.col("links") / F.col("all")).alias("share")))
+    bad = hosts.where(F.col("host").rlike("|".join(blocked_names))) if blocked_names else hosts.where("false")
+    bad = bad.union(on_list(hosts, listed)).distinct() if listed is not None else bad
     whole = [rule for rule in rules if rule.path == "/" and rule.verdict == "allow"]
-    good = best_rule(whole, F.col("host"), F.lit("/"), "verdict").isNotNull()
-    marked = hosts.select("host", F.when(bad, "distrust").when(good, "trust").alias("kind")).where("kind is not null")
-    sizes = marked.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-    seeds = marked.join(sizes, "kind").select("host", "kind", (1 / F.col("n")).alias("seed"))
-    signed = F.when(F.col("kind") == "distrust", F.col("score")).otherwise(-F.col("score"))
-    return (spread_standing(seeds, edges).groupBy("host").agg(F.sum(signed).alias("balance"))
-            .where("balance > 0").select("host"))
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES,
-               blocked_names: Sequence[str] = BLOCKED_NAMES) -> DataFrame:
+    good = hosts.where(best_rule(whole, F.col("host"), F.lit("/"), "verdict").isNotNull()).join(bad, "host", "left_anti")
+    seeds = bad.withColumn("kind", F.lit("distrust")).union(good.withColumn("kind", F.lit("trust")))
+    of_kind = lambda kind, column: F.max(F.when(F.col("kind") == kind, F.col(column)).otherwise(0.0))
+    return (spread_standing(seeds, edges).groupBy("host")
+            .agg(of_kind("distrust", "seed").alias("seed"), of_kind("distrust", "score").alias("distrust"),
+                 of_kind("trust", "score").alias("trust"))
+            .where((F.col("seed") > 0) | (F.col("distrust") >= MOST) & (F.col("distrust") >= CLEARLY * F.col("trust")))
+            .select("host"))
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, blocked_names: Sequence[str] = BLOCKED_NAMES,
+               listed: DataFrame | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every page; a page without a host is allowed.
 
-    The longest fitting rule decides; other pages follow their host. Repeated rows are judged
+    The longest fitting rule decides; other pages follow their host. ``listed`` is a block list of
+    any length with a column ``host``, which covers subdomains too. Repeated rows are judged
     alike, and columns other than page_id, url and html are ignored.
     """
     host, path = host_and_path(F.col("url"))
     found = pages.select("page_id", host.alias("host"), path.alias("path"))
-    blocked = blocked_hosts(pages, rules, blocked_names).withColumn("by_host", F.lit("block"))
+    blocked = blocked_hosts(pages, rules, blocked_names, listed).withColumn("by_host", F.lit("block"))
     rule = lambda field: best_rule(rules, F.col("host"), F.col("path"), field)
     return (found.join(blocked, "host", "left")
             .select("page_id", "host", "path", rule("name").alias("rule"),

@@ -45,3 +45,15 @@ def test_distrust_runs_against_links(spark):
     verdicts = {r.host: r.verdict for r in url_filter.judge_urls(frame).collect()}
     assert {h for h, v in verdicts.items() if v == "block"} == {"casino.net", "feeder.net", "www.casino.net"}
     assert url_filter.judge_urls(frame.where("false")).count() == 0
+
+
+def test_one_bad_link_blocks_no_clean_host(spark):
+    link = '<a href="https://{}/x">'.format
+    frame = pages(spark, [
+        ("http://large.net/", "<a href='/own'>" * 50 + link("casino.net")), ("http://fan.net/", link("large.net")),
+        ("http://casino.net/", None), ("http://casino.host.net/", None), ("http://host.net/", None), ("http://news.host.net/", None),
+        ("http://a.b.listed.net/", None), ("http://feeder.net/", link("Listed.net") * 2 + "<a href='/own'>"),
+        *[(f"http://good{i}.org/", None) for i in range(30)]])
+    listed = spark.createDataFrame([("listed.NET",)], "host string")
+    blocked = {r.host for r in url_filter.judge_urls(frame, listed=listed).collect() if r.verdict == "block"}
+    assert blocked == {"casino.net", "casino.host.net", "a.b.listed.net", "feeder.net"}
