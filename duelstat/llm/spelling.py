@@ -1,6 +1,6 @@
 """Group the spelling variants of a corpus's words with an index of variable-length grams.
 
-Every word is marked at both ends and cut into grams of two to five characters. A gram's list
+Every word is marked at both ends and cut into grams of three to five characters. A gram's list
 holds the words of one length that have it at one place. The dictionary is pruned by these
 frequencies: at each place, a word uses its shortest gram whose list is short, so grams grow
 only where words are alike. One inserted, deleted or replaced character spoils the grams that
@@ -21,7 +21,7 @@ from duelstat.runtime import stage_table
 
 #: Letters of Western European languages; a word is a run of them that nothing extends.
 WORD = r"[A-Za-zÀ-ÿ]+"
-SHORTEST_GRAM, LONGEST_GRAM = 2, 5
+SHORTEST_GRAM, LONGEST_GRAM = 3, 5
 #: A gram grows while its list is longer than this.
 FREQUENT = 100
 
@@ -66,7 +66,7 @@ def signatures(grams: DataFrame) -> DataFrame:
     """(word, length, start, gram): the grams whose lists hold every near word of ``word``."""
     place = ["length", "start", "gram"]
     lists = grams.groupBy(*place).agg(F.count(F.lit(1)).alias("n"))
-    sized = grams.join(lists, place)
+    sized = grams.join(lists, place).repartition("word")  # so both groupings below find their rows together
     # Longer grams have shorter lists, so the shortest gram with a short list is the longest list that is short.
     short = F.min(F.when(F.col("n") <= FREQUENT, F.struct("end", "n", "start", "gram")))
     usual = F.max(F.struct("end", "n", "start", "gram"))
@@ -107,8 +107,8 @@ def spelling_variants(words: DataFrame, shortest: int = 6, least: int = 5, domin
     often; else NULL. Its root is where its forms lead, or itself. NULL words and other columns are
     ignored, and an empty table gives no rows.
     """
-    if shortest < LONGEST_GRAM or dominance < 2:
-        raise ValueError(f"shortest must be at least {LONGEST_GRAM} and dominance at least 2")
+    if shortest < SHORTEST_GRAM + LONGEST_GRAM - 2 or dominance < 2:  # else the first and last gram of a word may overlap
+        raise ValueError(f"shortest must be at least {SHORTEST_GRAM + LONGEST_GRAM - 2} and dominance at least 2")
     counted = (words.where(F.length("word") >= shortest).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") >= least))
     counted = stage_table(counted, "spelling-words")
