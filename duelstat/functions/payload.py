@@ -1,14 +1,16 @@
 """Typed access to top-level fields of a JSON payload held as text.
 
-The payload is parsed once into a VARIANT; each field is then read with
-``try_variant_get``.  Text fields keep a JSON string exactly as written and a
-number or boolean as its JSON text; objects, arrays, JSON null and absent keys
-give NULL.  Outcomes are numbers (``true`` is 1, ``false`` 0); a JSON string such
-as ``"1"`` is not a number.
+The payload is parsed once into a struct of the wanted fields.  Text fields keep a JSON
+string exactly as written and a number or boolean as its JSON text; objects, arrays,
+JSON null and absent keys give NULL.  Number fields take JSON numbers and booleans
+(``true`` is 1, ``false`` 0); a JSON string such as ``"1"`` is not a number.  If a key is
+repeated, its last value counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,34 +33,35 @@ def is_whole_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))
 
 
-def parse_payload(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; broken text, NULL or non-objects give no fields."""
+def parse_payload(text: Column | str, texts: Sequence[str], numbers: Sequence[str] = ()) -> Column:
+    """The named top-level fields of a JSON object, unread; NULL unless ``text`` is one whole object."""
     col = F.col(text) if isinstance(text, str) else text
-    parts = F.try_parse_json(marked_array(col))
-    return F.when(F.try_variant_get(parts, "$[1]", "bigint") == F.xxhash64(col),
-                  F.try_variant_get(parts, "$[0]", "variant"))
+    fields = ", ".join([*(f"{name} string" for name in texts), *(f"{name} variant" for name in numbers)])
+    return F.when(is_whole_object(col), F.from_json(col, fields, STRICT_JSON))
+
+
+def _top_level(text: Column) -> Column:
+    """The keys and plain values of a JSON object, without its string values and what lies in inner containers."""
+    bare = F.regexp_replace(F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"(?!\s*:)', '""'), r"^\s*\{|\}\s*$", "")
+    containers = F.length(bare) - F.length(F.translate(bare, "{[", ""))
+    innermost = lambda rest, _: F.regexp_replace(rest, r"[{\[][^{}\[\]]*+[}\]]", "null")
+    return F.aggregate(F.sequence(F.lit(0), containers), bare, innermost)
 
 
-def text_field(variant: Column, key: str, text: Column) -> Column:
+def text_field(payload: Column, key: str, text: Column) -> Column:
     """A top-level field as text: strings verbatim, scalars as JSON text, containers NULL.
 
-    A VARIANT keeps a number's value but not its spelling, so numbers are read from ``text``.
+    Only a value that looks like a container or a fraction is read again from ``text``: to see
+    whether it was a string, and for the spelling of a fraction, which parsing loses.
     """
-    path = f"$.{key}"
-    as_text = F.try_variant_get(variant, path, "string")
-    kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    spelled = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same_value = F.filter(spelled, lambda number: number.try_cast("double") == as_text.try_cast("double"))
-    as_written = F.coalesce(F.get(same_value, F.lit(0)), as_text)
-    return (F.when(as_text.rlike(r"^[{\[]") & is_container, F.lit(None).cast("string"))
-            .when(as_text.rlike(r"^-?[0-9][0-9.E-]*$") & (kind != "STRING"), as_written)
-            .otherwise(as_text))
-
-
-def number_field(variant: Column, key: str) -> Column:
+    value = payload[key]
+    is_string = F.schema_of_variant(F.from_json(text, f"{key} variant", STRICT_JSON)[key]) == "STRING"
+    spelled = F.regexp_extract_all(_top_level(text), F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return (F.when(~value.rlike(r"^(?:[{\[]|-?[0-9]+(?=[.eE])[0-9.eE+-]*$)"), value).when(is_string, value)
+            .when(~value.rlike(r"^[{\[]"), F.coalesce(F.try_element_at(spelled, F.lit(-1)), value)))
+
+
+def number_field(payload: Column, key: str) -> Column:
     """A top-level field as a double when it is a JSON number or boolean, else NULL."""
-    path = f"$.{key}"
-    value = F.try_variant_get(variant, path, "double")
-    kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    return F.when(value.isNotNull() & (kind != F.lit("STRING")), value)
+    value = F.try_variant_get(payload[key], "$", "double")
+    return F.when(value.isNotNull() & (F.schema_of_variant(payload[key]) != F.lit("STRING")), value)

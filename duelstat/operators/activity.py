@@ -113,3 +113,19 @@ def country_summary(users: DataFrame, playtime: DataFrame, win_ratio: DataFrame)
     ratio = F.when(F.col("__matches") > 0, F.col("__wins") / F.col("__matches"))
     return summary.select("country", "players", "playing_players", "total_playtime",
                           ratio.alias("win_ratio"))
+
+
+def retention_cohorts(users: DataFrame, pings: DataFrame, player_matches: DataFrame) -> DataFrame:
+    """Per registration date and days since: how many of that day's new players were active again.
+
+    A player belongs to the date of their earliest registration. Activity is one row per player and
+    active day before it meets the registrations, and cohorts count players who never came back.
+    """
+    joined = users.groupBy("user_id").agg(utc_date(F.min("ts")).alias("registration_date")).where("registration_date is not null")
+    sizes = joined.groupBy("registration_date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = active_player_days(pings, player_matches).join(joined, "user_id")
+    returned = (active.withColumn("days_since", F.datediff("date", "registration_date").cast("long")).where("days_since >= 0")
+                .groupBy("registration_date", "days_since").agg(F.count(F.lit(1)).alias("active_players")))
+    return returned.join(sizes, "registration_date").select(
+        "registration_date", "days_since", "cohort_size", "active_players",
+        (F.col("active_players") / F.col("cohort_size")).alias("retention"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from duelstat.functions.payload import number_field, parse_payload, text_field
+from duelstat.runtime import stage_table
 from duelstat.sources.catalog import MapCatalog
 from duelstat.sources.tables import EVENT_COLUMNS
 
@@ -76,9 +77,10 @@ def dedup_earliest(events: DataFrame, tiebreak: tuple[str, ...] = ()) -> DataFra
 def extract_payload(events: DataFrame) -> DataFrame:
     """Parse the JSON payload once and read every known field into a typed column."""
     keep = [c for c in events.columns]
-    parsed = events.withColumn("__payload", parse_payload("event_data"))
+    texts = [name for name in PAYLOAD_COLUMNS if name != "outcome"]
+    parsed = events.withColumn("__payload", parse_payload("event_data", texts, ["outcome"]))
     v = F.col("__payload")
-    fields = [text_field(v, name, F.col("event_data")).alias(name) for name in PAYLOAD_COLUMNS if name != "outcome"]
+    fields = [text_field(v, name, F.col("event_data")).alias(name) for name in texts]
     return parsed.select(*keep, *fields, number_field(v, "outcome").alias("outcome"))
 
 
@@ -207,9 +209,9 @@ def annotate_events(raw: DataFrame, catalog: MapCatalog) -> DataFrame:
     envelope_ok = tagged.where(envelope_is_valid())
     envelope_bad = tagged.where(~envelope_is_valid()).withColumn("reason", F.lit(REASON_ENVELOPE))
     winners = dedup_earliest(envelope_ok, tiebreak=("__file", "__row"))
-    losers = (envelope_ok.join(winners.select("__file", "__row"), ["__file", "__row"], "left_anti")
+    parsed = stage_table(extract_payload(winners), "annotated_events")  # three branches read it
+    losers = (envelope_ok.join(parsed.select("__file", "__row"), ["__file", "__row"], "left_anti")
               .withColumn("reason", F.lit(REASON_DUPLICATE)))
-    parsed = extract_payload(winners)
     payload_bad = parsed.where(~payload_is_valid()).withColumn("reason", F.lit(REASON_PAYLOAD))
     valid = parsed.where(payload_is_valid())
     is_report = F.col("event_type").isin(MATCH_START, MATCH_FINISH)

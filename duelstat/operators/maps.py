@@ -32,14 +32,15 @@ def _day_number(date: Column) -> Column:
 
 
 def daily_map_activity(matches_dated: DataFrame) -> DataFrame:
-    return (matches_dated.groupBy("map_id", "date")
+    """Mean duration and number of matches per map and day; a match without a date counts on none."""
+    return (matches_dated.where(F.col("date").isNotNull()).groupBy("map_id", "date")
             .agg(F.avg(F.col("duration").cast("double")).alias("avg_playtime"),
                  F.count(F.lit(1)).alias("match_cnt")))
 
 
 def _cumulative_intervals(player_matches: DataFrame) -> DataFrame:
     """Per (map, player, playing day): the cumulative ratio and the day it stops holding."""
-    daily = (player_matches.groupBy("map_id", "user_id", "date")
+    daily = (player_matches.where(F.col("date").isNotNull()).groupBy("map_id", "user_id", "date")
              .agg(F.count(F.lit(1)).alias("__n"), F.sum(is_win()).alias("__w")))
     w = Window.partitionBy("map_id", "user_id").orderBy("date")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -117,3 +118,25 @@ def map_summary(matches_dated: DataFrame, catalog: MapCatalog) -> DataFrame:
     return joined.select("map_id", "map_name", F.coalesce("matches", F.lit(0)).alias("matches"),
                          F.coalesce("players", F.lit(0)).alias("players"), "avg_duration",
                          "draw_share", "first_date", "last_date")
+
+
+def restated_map_stats(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The map-days that differ between two versions of the statistics, with both versions' values.
+
+    Both have the columns of ``map_stats`` and ``total_playtime``, the day's summed durations: means
+    are compared through it, so rounding never makes or hides a change.
+    """
+    values = ["match_cnt", "avg_playtime", "best_player_username", "total_playtime"]
+    side = lambda stats, name: stats.select("map_id", "date", *[F.col(v).alias(f"{name}_{v}") for v in values])
+    both = side(old, "old").join(side(new, "new"), ["map_id", "date"], "full")
+    same = lambda value: F.col(f"old_{value}").eqNullSafe(F.col(f"new_{value}"))
+    change = (F.when(F.col("old_match_cnt").isNull(), "added").when(F.col("new_match_cnt").isNull(), "removed")
+              .when(~(same("match_cnt") & same("total_playtime") & same("best_player_username")), "changed"))
+    return both.withColumn("change", change).where("change is not null").select(
+        "map_id", "date", "change", *[f"{version}_{v}" for v in values[:3] for version in ("old", "new")])
+
+
+def with_total_playtime(stats: DataFrame, matches_dated: DataFrame) -> DataFrame:
+    """``stats`` with the summed durations of each map-day's matches."""
+    totals = matches_dated.groupBy("map_id", "date").agg(F.sum("duration").alias("total_playtime"))
+    return stats.join(totals, ["map_id", "date"], "left")

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duelstat.operators import (activity, cleaning, graph, maps, matches, outcome_model, profiles,
+from duelstat.operators import (activity, cleaning, concurrency, disputes, graph, maps, matches, outcome_model, profiles,
                                 ratings, reports, sessions, sketches)
 from duelstat.plans.model import SHARED_TABLES, GameModel
 from duelstat.sources import lines as line_source
@@ -59,11 +59,11 @@ def extract_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.valid_registrations(model(spark, data_dir).extracted)
+    return cleaning.valid_registrations(model(spark, data_dir).parsed)
 
 
 def valid_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.valid_pings(model(spark, data_dir).extracted)
+    return cleaning.valid_pings(model(spark, data_dir).parsed)
 
 
 def valid_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +312,19 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                     profiles.total_win_ratio(m.users, m.player_matches))
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return activity.retention_cohorts(m.users, m.pings, m.player_matches)
+
+
+def peak_concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrency.peak_concurrent_players(model(spark, data_dir).session_table)
+
+
+def disputed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disputes.disputed_results(model(spark, data_dir).clean_events)
+
+
 # -- reports ----------------------------------------------------------------------------
 def user_report(spark: SparkSession, data_dir: str, countries: list[str] | None = None) -> DataFrame:
     return reports.user_report(model(spark, data_dir).user_stats_all, countries)
@@ -372,6 +385,14 @@ def refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(m)
 
 
+def restated_map_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map-days that the delivery adds, changes or withdraws; the delivery is merged first."""
+    merged = merge_event_delivery(spark, data_dir)
+    before = model(spark, data_dir)
+    after = GameModel(spark, merged, before.raw_maps, keep_payload=False)
+    return maps.restated_map_stats(*[maps.with_total_playtime(m.map_stats, m.matches_dated) for m in (before, after)])
+
+
 def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three default reports as JSON lines, nulls kept, in report order."""
     from duelstat.sources.export import export_reports

@@ -93,9 +93,15 @@ class GameModel:
     def extracted(self) -> DataFrame:
         return cleaning.extract_payload(self.deduped)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The extracted events, stored, so that filters on payload fields never repeat the parsing."""
+        parsed = self.extracted if self.keep_payload else self.extracted.drop("event_data")
+        return stage_table(parsed, "parsed_events") if self.materialize else parsed
+
     @cached_property
     def valid_match_reports(self) -> DataFrame:
-        return cleaning.valid_match_reports(self.extracted)
+        return cleaning.valid_match_reports(self.parsed)
 
     @cached_property
     def annotated(self) -> DataFrame:
@@ -103,10 +109,7 @@ class GameModel:
 
     @shared_table
     def clean_events(self) -> DataFrame:
-        # Both branches of the cleaning read the parsed events, so they are parsed and stored once.
-        parsed = self.extracted if self.keep_payload else self.extracted.drop("event_data")
-        parsed = stage_table(parsed, "parsed_events") if self.materialize else parsed
-        clean = cleaning.clean_from_extracted(parsed, self.catalog)
+        clean = cleaning.clean_from_extracted(self.parsed, self.catalog)
         return self._shared("clean_events", clean, partition_by=("event_type",), reused=True)
 
     # -- users and sessions -----------------------------------------------------------

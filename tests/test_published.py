@@ -39,6 +39,8 @@ def test_reports_use_published_tables_until_the_log_changes(spark, tmp_path):
     assert counts == {r.table_name: r.row_count for r in jobs.full_refresh(spark, folder).collect()}
     assert (counts["users"], counts["sessions"], counts["matches"], counts["player_matches"]) == (2, 2, 1, 2)
     assert answers(spark, folder) == built
+    for view, rows in {"user_stats_all": 2, "user_stats_os": 2, "map_stats": 1}.items():
+        assert spark.sql(f"SELECT count(*) AS n FROM {view}").first().n == rows
     for job in REPORTS:
         assert not any("game_events" in file for file in job(spark, folder).inputFiles())
 
@@ -58,8 +60,10 @@ def test_only_whole_objects_are_lines(spark, line, event_data):
     assert bad.count() == (event_data is None)
 
 
-def test_numbers_keep_their_spelling(spark):
-    texts = {'{"username": 1.50}': "1.50", '{"username": 1e3}': "1e3", '{"username": "1.50"}': "1.50", '{"username": 7}': "7",
+def test_fields_are_read_as_written_from_the_top_level(spark):
+    texts = {'{"extra": {"username": 1.5}, "username": 1.50}': "1.50", '{"username": 1.50, "extra": [{"username": 1.5}]}': "1.50",
+             '{"username": "a", "username": "b"}': "b", '{"username": "{}"}': "{}", '{"username": {"a": 1}}': None, '{"Username": "a"}': None,
+             '{"username": 1.50}': "1.50", '{"username": 1e3}': "1e3", '{"username": "1.50"}': "1.50", '{"username": 7}': "7",
              '{"username": true}': "true", '{"username": [1]}': None, '{"username": "[1]"}': "[1]", '{"username": "a"} more': None}
     rows = [event(i, 1, "registration", "u", text) for i, text in enumerate(texts)]
     got = {r.event_data: r.username for r in extract_payload(events_df(spark, rows)).collect()}

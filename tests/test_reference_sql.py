@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from duelstat.operators import cleaning, profiles, reports
+from duelstat.operators import activity, cleaning, concurrency, disputes, profiles, reports
 from duelstat.plans import reference_sql
 from duelstat.plans.model import GameModel
 from tests.conftest import data_root
@@ -63,6 +63,9 @@ def stages(m: GameModel) -> dict:
         "map_report": reports.map_report(m.map_stats, m.catalog),
         "recent_match_counts": reports.recent_match_counts(m.daily_map_activity, m.catalog),
         "load_map_catalog": m.catalog.maps,
+        "peak_concurrent_players": concurrency.peak_concurrent_players(m.sessions_by_user),
+        "disputed_results": disputes.disputed_results(m.clean_events),
+        "retention_cohorts": activity.retention_cohorts(m.users, m.pings, m.player_matches),
     }
 
 
@@ -96,7 +99,8 @@ def dataset(request, spark):
     "map_win_ratios", "favorite_map", "total_playtime", "total_win_ratio", "matches_per_session",
     "map_win_ratios_by_os", "favorite_map_by_os", "total_playtime_by_os", "total_win_ratio_by_os",
     "matches_per_session_by_os", "user_stats_all", "user_stats_os", "daily_map_activity", "map_stats",
-    "user_report", "user_report_by_os", "map_report", "recent_match_counts", "load_map_catalog"])
+    "user_report", "user_report_by_os", "map_report", "recent_match_counts", "load_map_catalog",
+    "peak_concurrent_players", "disputed_results", "retention_cohorts"])
 def test_stage_matches_sql(dataset, name):
     frames, con = dataset
     expected = con.execute(reference_sql.statement(name)).fetchall()
