@@ -42,7 +42,8 @@ def parse_payload(text: Column | str, texts: Sequence[str], numbers: Sequence[st
 
 def _top_level(text: Column) -> Column:
     """The keys and plain values of a JSON object, without its string values and what lies in inner containers."""
-    bare = F.regexp_replace(F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"(?!\s*:)', '""'), r"^\s*\{|\}\s*$", "")
+    string = r'"(?:[^"\\]|\\.)*+"'
+    bare = F.regexp_replace(F.regexp_replace(text, rf"({string}\s*:)|{string}", "$1"), r"^\s*\{|\}\s*$", "")
     containers = F.length(bare) - F.length(F.translate(bare, "{[", ""))
     innermost = lambda rest, _: F.regexp_replace(rest, r"[{\[][^{}\[\]]*+[}\]]", "null")
     return F.aggregate(F.sequence(F.lit(0), containers), bare, innermost)
