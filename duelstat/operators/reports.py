@@ -67,6 +67,11 @@ def _parse_day(value: str | date | None, label: str) -> date | None:
         raise ValueError(f"{label} must be a date in YYYY-MM-DD form, got {value!r}") from err
 
 
+def date_bounds(date_from: str | date | None, date_to: str | date | None) -> tuple[date | None, date | None]:
+    """Both bounds as dates; ``ValueError`` for one that is no date in YYYY-MM-DD form."""
+    return _parse_day(date_from, "date_from"), _parse_day(date_to, "date_to")
+
+
 def map_report(stats: DataFrame, catalog: MapCatalog, name: str = DEFAULT_MAP,
                date_from: str | date | None = None, date_to: str | date | None = None) -> DataFrame:
     """Daily statistics of one map, newest first, within inclusive date bounds.
@@ -74,7 +79,7 @@ def map_report(stats: DataFrame, catalog: MapCatalog, name: str = DEFAULT_MAP,
     The bounds filter the finished statistics, so the best player still reflects all
     history before ``date_from``.
     """
-    lo, hi = _parse_day(date_from, "date_from"), _parse_day(date_to, "date_to")
+    lo, hi = date_bounds(date_from, date_to)
     map_id = resolve_map(catalog, name).first()["map_id"]
     rows = stats.where(F.col("map_id") == F.lit(map_id))
     if lo is not None:

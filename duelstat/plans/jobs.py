@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duelstat.operators import (activity, cleaning, concurrency, disputes, graph, maps, matches, outcome_model, profiles,
+from duelstat.operators import (activity, churn, cleaning, concurrency, disputes, graph, maps, matches, outcome_model, profiles,
                                 ratings, reports, sessions, sketches)
-from duelstat.plans.model import SHARED_TABLES, GameModel
+from duelstat.plans import report_requests
+from duelstat.plans.model import GameModel
+from duelstat.runtime import stage_table
 from duelstat.sources import lines as line_source
 from duelstat.sources import tables
 from duelstat.sources.delivery import EventLog
@@ -118,10 +121,12 @@ def ingest_event_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_map_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned map table; the number of rows read is logged."""
+    """Write the cleaned map table, and beside it, as ``maps_read``, how many rows were read."""
     catalog = GameModel.from_dir(spark, data_dir).catalog
     log.info("map catalog: %d rows read, %d maps", catalog.rows_read, catalog.distinct_maps)
-    return store_for(spark, data_dir).write(catalog.maps, "maps")
+    store = store_for(spark, data_dir)
+    store.write(spark.createDataFrame([(catalog.rows_read, catalog.distinct_maps)], "rows_read long, maps long"), "maps_read")
+    return store.write(catalog.maps, "maps")
 
 
 def event_log(spark: SparkSession, data_dir: str) -> EventLog:
@@ -356,6 +361,16 @@ def match_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.match_count_series(recent_match_counts(spark, data_dir))
 
 
+def answer_report_requests(spark: SparkSession, data_dir: str,
+                           requests: Sequence[report_requests.ReportRequest] = report_requests.EXAMPLES) -> DataFrame:
+    """Answer all requests from the published tables, which are published first if they are missing or out of date."""
+    m = model(spark, data_dir)
+    if m.published is None:
+        full_refresh(spark, data_dir)
+        m = model(spark, data_dir)
+    return report_requests.answer_requests(requests, m.user_stats_all, m.user_stats_os, m.map_stats, m.catalog)
+
+
 # -- pipelines --------------------------------------------------------------------------
 def _refresh(m: GameModel) -> DataFrame:
     built = m.build_all()
@@ -431,6 +446,14 @@ def opponent_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.opponent_components(model(spark, data_dir).matches)
 
 
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast for the latest week; how good it was is stored as ``churn_quality``."""
+    forecast = stage_table(churn.churn_risk(model(spark, data_dir).pings), "churn")
+    quality = store_for(spark, data_dir).write(churn.forecast_quality(forecast), "churn_quality").first()
+    log.info("churn forecast: %s", quality)
+    return forecast
+
+
 def player_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_ratings(model(spark, data_dir, persist=True).matches)
 

@@ -65,7 +65,7 @@ def test_line_and_map_files(spark, tmp_path):
     (tmp_path / "maps.jsonl").write_text(json.dumps({"id": "m1", "name": "Dunes"}) + "\n")
     parsed, bad = lines.parse_event_lines(lines.read_line_files(spark, str(tmp_path / "events.jsonl")))
     assert sorted(r.id for r in parsed.collect()) == [1, 2] and [r.line for r in bad.collect()] == ["{'id': 1}"]
-    assert [tuple(r) for r in lines.read_map_file(spark, str(tmp_path / "maps.jsonl")).collect()] == [("m1", "Dunes")]
+    assert [tuple(r) for r in lines.parse_map_lines(lines.read_line_files(spark, str(tmp_path / "maps.jsonl")))[0].collect()] == [("m1", "Dunes")]
 
 
 def test_dates_and_report_bounds(spark):
