@@ -38,28 +38,34 @@ def daily_map_activity(matches_dated: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("match_cnt")))
 
 
-def _cumulative_intervals(player_matches: DataFrame) -> DataFrame:
+def player_map_days(player_matches: DataFrame) -> DataFrame:
+    """(map_id, user_id, date, matches, wins) per player, map and playing day."""
+    return (player_matches.where(F.col("date").isNotNull()).groupBy("map_id", "user_id", "date")
+            .agg(F.count(F.lit(1)).alias("matches"), F.sum(is_win()).alias("wins")))
+
+
+def _cumulative_intervals(days: DataFrame) -> DataFrame:
     """Per (map, player, playing day): the cumulative ratio and the day it stops holding."""
-    daily = (player_matches.where(F.col("date").isNotNull()).groupBy("map_id", "user_id", "date")
-             .agg(F.count(F.lit(1)).alias("__n"), F.sum(is_win()).alias("__w")))
     w = Window.partitionBy("map_id", "user_id").orderBy("date")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
+    return days.select(
         "map_id", "user_id",
-        (F.sum("__w").over(upto) / F.sum("__n").over(upto)).alias("ratio"),
+        (F.sum("wins").over(upto) / F.sum("matches").over(upto)).alias("ratio"),
         _day_number(F.col("date")).alias("__lo"),
         F.coalesce(_day_number(F.lead("date").over(w)),
                    F.lit(OPEN_END_DAY).cast("long")).alias("__hi"))
 
 
-def _canonical_blocks(intervals: DataFrame) -> DataFrame:
-    """Split [__lo, __hi) into aligned blocks (level, block) whose parent is not inside.
+def leader_entries(days: DataFrame) -> DataFrame:
+    """(map_id, user_id, ratio, level, block): where each cumulative ratio of ``player_map_days`` holds.
 
+    Each interval [__lo, __hi) is split into aligned blocks (level, block) whose parent is not inside.
     At level L the blocks inside the interval are [ceil(lo / 2^L), floor(hi / 2^L)); only
     the first and the last of them can lack an inside parent.
     """
-    levels = F.explode(F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))).alias("level")
-    per_level = intervals.select("map_id", "user_id", "ratio", "__lo", "__hi", levels)
+    intervals = _cumulative_intervals(days)
+    highest = F.least(F.lit(BLOCK_LEVELS - 1), F.floor(F.log2(F.col("__hi") - F.col("__lo"))).cast("int") + 1)
+    per_level = intervals.select("map_id", "user_id", "ratio", "__lo", "__hi", F.explode(F.sequence(F.lit(0), highest)).alias("level"))
     cands = per_level.select(
         "map_id", "user_id", "ratio", "level",
         F.expr("shiftright(__lo + shiftleft(1L, level) - 1, level)").alias("__lo_l"),
@@ -75,20 +81,24 @@ def _canonical_blocks(intervals: DataFrame) -> DataFrame:
     return exploded.where(inside & ~parent_inside).select("map_id", "user_id", "ratio", "level", "block")
 
 
-def cumulative_best_player(player_matches: DataFrame, users: DataFrame,
-                           map_days: DataFrame) -> DataFrame:
-    """Best cumulative win ratio per (map_id, date) of ``map_days``; ties to the smallest id."""
-    blocks = _canonical_blocks(_cumulative_intervals(player_matches))
-    # Smallest (-ratio, user_id) is the highest ratio, ties to the smallest user id.
+def block_leaders(entries: DataFrame) -> DataFrame:
+    """(map_id, level, block, leader): the best entry; the smallest (-ratio, user_id), so ties go to the smallest id."""
     rank_key = F.struct((F.lit(0.0) - F.col("ratio")).alias("neg"), F.col("user_id").alias("user_id"))
-    best_block = blocks.groupBy("map_id", "level", "block").agg(F.min(rank_key).alias("__best"))
-    days = map_days.select("map_id", "date").distinct().select(
-        "map_id", "date", _day_number(F.col("date")).alias("__day"))
-    probes = days.select("map_id", "date", "__day",
-                         F.explode(F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))).alias("level"))
-    probes = probes.withColumn("block", F.expr("shiftright(__day, level)"))
-    hits = probes.join(best_block, ["map_id", "level", "block"], "inner")
-    best = hits.groupBy("map_id", "date").agg(F.min("__best").alias("__best"))
+    return entries.groupBy("map_id", "level", "block").agg(F.min(rank_key).alias("leader"))
+
+
+def day_blocks(map_days: DataFrame) -> DataFrame:
+    """(map_id, date, level, block): the one block of each level that contains the day."""
+    days = map_days.select("map_id", "date").distinct()
+    probes = days.select("map_id", "date", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))).alias("level"))
+    day = _day_number(F.col("date"))
+    return probes.withColumn("__day", day).select("map_id", "date", "level", F.expr("shiftright(__day, level)").alias("block"))
+
+
+def day_leaders(map_days: DataFrame, leaders: DataFrame, users: DataFrame) -> DataFrame:
+    """The best player per (map_id, date) of ``map_days`` over the blocks that contain the day, with their name."""
+    hits = day_blocks(map_days).join(leaders, ["map_id", "level", "block"], "inner")
+    best = hits.groupBy("map_id", "date").agg(F.min("leader").alias("__best"))
     names = registrations(users).select(F.col("user_id").alias("__uid"),
                                         F.col("username").alias("best_player_username"))
     named = best.join(names, best["__best.user_id"] == names["__uid"], "left")
@@ -97,6 +107,12 @@ def cumulative_best_player(player_matches: DataFrame, users: DataFrame,
                         "best_player_username")
 
 
+def cumulative_best_player(player_matches: DataFrame, users: DataFrame,
+                           map_days: DataFrame) -> DataFrame:
+    """Best cumulative win ratio per (map_id, date) of ``map_days``; ties to the smallest id."""
+    return day_leaders(map_days, block_leaders(leader_entries(player_map_days(player_matches))), users)
+
+
 def map_stats(matches_dated: DataFrame, player_matches: DataFrame, users: DataFrame) -> DataFrame:
     """Per map and active day: mean match duration, match count and cumulative best player."""
     activity = daily_map_activity(matches_dated)

@@ -1,10 +1,12 @@
 """Keep the derived game tables current while raw events stream in.
 
 One Structured Streaming query reads landed event files; ``foreachBatch`` hands each
-micro-batch to ``GameStreamPipeline.apply``, which updates six tables:
+micro-batch to ``GameStreamPipeline.apply``, which updates these tables:
 
-    deduped ─▶ clean_events ─▶ sessions ─▶ playtime
-                            └▶ matches ─▶ daily_map_counts
+    deduped ─▶ clean_events ─▶ users, sessions ─▶ playtime
+                            └▶ matches ─▶ player_matches, daily_map_counts
+    users + sessions + player_matches ─▶ user_stats
+    player_matches ─▶ player_map_days ─▶ leader_entries ─▶ block_leaders ─▶ map_stats
 
 Late data is the normal case here: a copy of an id can arrive days after another, a
 mirror report can rescue one dropped earlier, a ping can bridge two sessions, and a
@@ -21,6 +23,8 @@ re-runs the batch operators for those keys only, against the full stored tables:
 * matches: player pairs whose clean starts or finishes changed (map repair and the
   pairing never look outside a pair).
 * daily_map_counts: (map, day) of every match that appeared, vanished or changed.
+* user_stats: players with a changed registration, session or match.
+* map_stats: the changed (map, day) cells, and every day whose leader changed or was renamed.
 
 Each table is split into buckets by a hash of its key.  Only the buckets holding touched
 keys are read and rewritten, as "stored rows outside the touched keys, plus the
@@ -41,20 +45,30 @@ from duelstat.functions.scans import DEFAULT_CHUNK_SECONDS
 from duelstat.operators import cleaning, maps, matches, profiles, sessions
 from duelstat.sources import tables
 from duelstat.sources.catalog import MapCatalog
-from duelstat.streaming.state import DEFAULT_BUCKETS, StreamState
+from duelstat.streaming.state import DEFAULT_BUCKETS, StreamState, Versions
 
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "duration", "device_os")
 MATCH_COLUMNS = ("player_a", "player_b", "map_id", "start_ts", "finish_ts", "outcome")
 GROUP_KEY = ("event_type", "player_a", "player_b", "ts")
 PAIR_KEY = ("player_a", "player_b")
+USER_COLUMNS = ("id", "user_id", "username", "country", "device_os", "ts")
 TABLE_KEYS = {
     "deduped": ("id",),
     "clean_events": ("id",),
+    "users": ("user_id",),
     "sessions": ("user_id",),
     "playtime": ("user_id",),
     "matches": PAIR_KEY,
+    "player_matches": ("user_id", "opponent_id"),
     "daily_map_counts": ("map_id", "date"),
+    "user_stats": ("user_id",),
+    "player_map_days": ("map_id", "user_id"),
+    "leader_entries": ("map_id", "level", "block", "user_id"),
+    "block_leaders": ("map_id", "level", "block"),
+    "map_stats": ("map_id", "date"),
 }
+#: Tables whose buckets follow a part of the key, by which they are read.
+BUCKETED_BY = {"player_matches": ("user_id",), "leader_entries": ("map_id", "level", "block")}
 
 
 def _on(keys: tuple[str, ...] | list[str], left: DataFrame, right: DataFrame):
@@ -116,6 +130,36 @@ def daily_counts_in(found: DataFrame, cells: DataFrame) -> DataFrame:
     return maps.daily_map_activity(dated).select("map_id", "date", "avg_playtime", "match_cnt")
 
 
+class MicroBatch:
+    """The stored tables as one micro-batch reads and changes them; nothing counts before the commit."""
+
+    def __init__(self, state: StreamState, batch_id: int, versions: Versions, empty: dict[str, DataFrame]):
+        self.state, self.batch_id, self.empty = state, batch_id, empty
+        self.versions = {name: dict(folders) for name, folders in versions.items()}
+
+    def current(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        df = self.state.read(name, self.versions, buckets)
+        return self.empty[name] if df is None else df
+
+    def _touched(self, name: str, keys: DataFrame) -> list[int]:
+        return self.state.touched_buckets(keys, BUCKETED_BY.get(name, TABLE_KEYS[name]))
+
+    def stored_rows(self, name: str, keys: DataFrame, cols: tuple[str, ...] | None = None) -> DataFrame:
+        """Stored rows of ``keys``, reading only the buckets that hold them."""
+        return semi(self.current(name, self._touched(name, keys)), keys, list(cols or TABLE_KEYS[name]))
+
+    def upsert(self, name: str, keys: DataFrame, recomputed: DataFrame) -> DataFrame:
+        """Replace the rows of ``keys`` by ``recomputed``, rewriting only their buckets."""
+        touched = self._touched(name, keys)
+        kept = anti(self.current(name, touched), keys, list(TABLE_KEYS[name]))
+        self.state.rewrite(name, kept.unionByName(recomputed), list(BUCKETED_BY.get(name, TABLE_KEYS[name])), touched,
+                           self.batch_id, self.versions)
+        return self.current(name)
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        return self.state.stage(name, df, self.batch_id)
+
+
 class GameStreamPipeline:
     """The ``foreachBatch`` function of the game event stream."""
 
@@ -133,13 +177,26 @@ class GameStreamPipeline:
         none = batch.select(*tables.EVENT_COLUMNS).limit(0)
         clean = cleaning.clean_events(none, self.catalog).select(*cleaning.CLEAN_COLUMNS)
         found = rebuild_matches(clean, self.catalog, self.chunk_seconds)
+        played = matches.player_matches(found)
+        sat = player_sessions(clean, self.gap, self.chunk_seconds)
+        registered = clean.select(*USER_COLUMNS)
+        days = maps.player_map_days(played)
+        entries = maps.leader_entries(days)
+        leaders = maps.block_leaders(entries)
         shapes = {
             "deduped": cleaning.extract_payload(cleaning.dedup_earliest(none)),
             "clean_events": clean,
-            "sessions": player_sessions(clean, self.gap, self.chunk_seconds),
-            "playtime": profiles.total_playtime(player_sessions(clean)).select("user_id", "total_playtime"),
+            "users": registered,
+            "sessions": sat,
+            "playtime": profiles.total_playtime(sat).select("user_id", "total_playtime"),
             "matches": found,
+            "player_matches": played,
             "daily_map_counts": daily_counts(found),
+            "user_stats": profiles.user_stats_all(registered, sat, played, self.catalog),
+            "player_map_days": days,
+            "leader_entries": entries,
+            "block_leaders": leaders,
+            "map_stats": daily_counts(found).join(maps.day_leaders(daily_counts(found), leaders, registered), ["map_id", "date"], "left"),
         }
         return {name: self.spark.createDataFrame([], df.schema) for name, df in shapes.items()}
 
@@ -147,65 +204,98 @@ class GameStreamPipeline:
         last_id, versions = self.state.last_commit()
         if last_id is not None and batch_id <= last_id:
             return
-        empty = self._empty_tables(batch)
-        new_versions = {name: dict(folders) for name, folders in versions.items()}
-
-        def current(name: str, buckets: list[int] | None = None) -> DataFrame:
-            df = self.state.read(name, new_versions, buckets)
-            return empty[name] if df is None else df
-
-        def stored_rows(name: str, keys: DataFrame) -> DataFrame:
-            """Stored rows of ``keys``, reading only the buckets that hold them."""
-            cols = list(TABLE_KEYS[name])
-            return semi(current(name, self.state.touched_buckets(keys, cols)), keys, cols)
-
-        def upsert(name: str, keys: DataFrame, recomputed: DataFrame) -> DataFrame:
-            """Replace the rows of ``keys`` by ``recomputed``, rewriting only their buckets."""
-            cols = list(TABLE_KEYS[name])
-            touched = self.state.touched_buckets(keys, cols)
-            kept = anti(current(name, touched), keys, cols)
-            self.state.rewrite(name, kept.unionByName(recomputed), cols, touched, batch_id, new_versions)
-            return current(name)
-
-        def stage(name: str, df: DataFrame) -> DataFrame:
-            return self.state.stage(name, df, batch_id)
-
+        step = MicroBatch(self.state, batch_id, versions, self._empty_tables(batch))
+        clean_delta = self._clean(step, batch)
+        clean = step.current("clean_events")
+
+        # Registrations, sessions and playtime of the players whose events of that kind changed.
+        changed = lambda kind: clean_delta.where(F.col("event_type") == kind).select("user_id").distinct()
+        registered = step.stage("registered", changed(cleaning.REGISTRATION))
+        step.upsert("users", registered, semi(clean, registered, ["user_id"]).where(F.col("event_type") == cleaning.REGISTRATION)
+                    .select(*USER_COLUMNS))
+        players = step.stage("pinged", changed(cleaning.SESSION_PING))
+        resessioned = step.stage("sessions_after", player_sessions(semi(clean, players, ["user_id"]),
+                                                                   self.gap, self.chunk_seconds))
+        step.upsert("sessions", players, resessioned)
+        step.upsert("playtime", players, profiles.total_playtime(resessioned).select("user_id", "total_playtime"))
+
+        # Matches of pairs whose reports changed, and what each side has of them.
+        pairs = with_pair(match_reports(clean_delta)).select(*PAIR_KEY).distinct()
+        pair_reports = semi(with_pair(match_reports(clean)), pairs, list(PAIR_KEY)).select(*clean.columns)
+        rematched = step.stage("matches_after", rebuild_matches(pair_reports, self.catalog, self.chunk_seconds))
+        moved = step.stage("matches_delta", changed_rows(step.stored_rows("matches", pairs), rematched))
+        found = step.upsert("matches", pairs, rematched)
+        cells = step.stage("daily_cells", matches.date_matches(moved).where("date is not null").select("map_id", "date").distinct())
+        step.upsert("daily_map_counts", cells, daily_counts_in(found, cells))
+        moved_pairs = moved.select(*PAIR_KEY).distinct()
+        sides = matches.player_matches(semi(rematched, moved_pairs, PAIR_KEY))
+        side_keys = moved_pairs.select(F.inline(F.array(*[F.struct(F.col(a).alias("user_id"), F.col(b).alias("opponent_id"))
+                                                          for a, b in (PAIR_KEY, PAIR_KEY[::-1])])))
+        step.upsert("player_matches", step.stage("sides", side_keys), sides)
+
+        self._profiles(step, registered, players, side_keys.select("user_id"))
+        self._map_days(step, registered, cells, matches.player_matches(moved))
+        self.state.commit(batch_id, step.versions)
+
+    def _clean(self, step: MicroBatch, batch: DataFrame) -> DataFrame:
+        """Bring the deduplicated and clean events up to date; returns the clean rows removed or added."""
         # Deduplicate: the smallest copy per id among the stored one and the new ones.
         arrivals = cleaning.filter_envelope(batch.select(*tables.EVENT_COLUMNS))
-        ids = stage("ids", arrivals.select("id").distinct())
-        before = stage("deduped_before", stored_rows("deduped", ids))
+        ids = step.stage("ids", arrivals.select("id").distinct())
+        before = step.stage("deduped_before", step.stored_rows("deduped", ids))
         candidates = before.select(*tables.EVENT_COLUMNS).unionByName(arrivals)
-        after = stage("deduped_after", cleaning.extract_payload(cleaning.dedup_earliest(candidates)))
-        swapped = stage("deduped_delta", changed_rows(before, after))
-        deduped = upsert("deduped", ids, after)
+        after = step.stage("deduped_after", cleaning.extract_payload(cleaning.dedup_earliest(candidates)))
+        swapped = step.stage("deduped_delta", changed_rows(before, after))
+        deduped = step.upsert("deduped", ids, after)
 
         # Clean: changed ids plus the full mirror groups they left or joined.
         groups = with_pair(match_reports(swapped)).select(*GROUP_KEY)
         in_groups = semi(with_pair(match_reports(deduped)), groups, list(GROUP_KEY)).select(*deduped.columns)
-        members = stage("clean_members",
-                        in_groups.unionByName(semi(deduped, swapped, ["id"])).dropDuplicates())
-        touched_ids = stage("clean_ids", members.select("id").unionByName(swapped.select("id")).distinct())
-        recleaned = stage("clean_after", cleaning.clean_from_extracted(members, self.catalog)
-                          .select(*cleaning.CLEAN_COLUMNS))
-        clean_delta = stage("clean_delta",
-                            changed_rows(stored_rows("clean_events", touched_ids), recleaned))
-        clean = upsert("clean_events", touched_ids, recleaned)
-
-        # Sessions and playtime of players whose pings changed.
-        players = clean_delta.where(F.col("event_type") == cleaning.SESSION_PING).select("user_id").distinct()
-        resessioned = stage("sessions_after", player_sessions(semi(clean, players, ["user_id"]),
-                                                              self.gap, self.chunk_seconds))
-        upsert("sessions", players, resessioned)
-        totals = profiles.total_playtime(resessioned).select("user_id", "total_playtime")
-        upsert("playtime", players, totals)
-
-        # Matches of pairs whose reports changed, then the (map, day) cells they move.
-        pairs = with_pair(match_reports(clean_delta)).select(*PAIR_KEY).distinct()
-        pair_reports = semi(with_pair(match_reports(clean)), pairs, list(PAIR_KEY)).select(*clean.columns)
-        rematched = stage("matches_after", rebuild_matches(pair_reports, self.catalog, self.chunk_seconds))
-        cells = stage("daily_cells", matches.date_matches(changed_rows(stored_rows("matches", pairs), rematched))
-                      .select("map_id", "date").distinct())
-        found = upsert("matches", pairs, rematched)
-        upsert("daily_map_counts", cells, daily_counts_in(found, cells))
-
-        self.state.commit(batch_id, new_versions)
+        members = step.stage("clean_members",
+                             in_groups.unionByName(semi(deduped, swapped, ["id"])).dropDuplicates())
+        touched_ids = step.stage("clean_ids", members.select("id").unionByName(swapped.select("id")).distinct())
+        recleaned = step.stage("clean_after", cleaning.clean_from_extracted(members, self.catalog)
+                               .select(*cleaning.CLEAN_COLUMNS))
+        clean_delta = step.stage("clean_delta",
+                                 changed_rows(step.stored_rows("clean_events", touched_ids), recleaned))
+        step.upsert("clean_events", touched_ids, recleaned)
+        return clean_delta
+
+    def _profiles(self, step: MicroBatch, *moved: DataFrame) -> None:
+        """Profiles of the players in ``moved``, from their own rows of the maintained tables."""
+        players = step.stage("profile_players", reduce(DataFrame.union, [m.select("user_id") for m in moved]).distinct())
+        own = [step.stored_rows(name, players, ("user_id",)) for name in ("users", "sessions", "player_matches")]
+        step.upsert("user_stats", players, profiles.user_stats_all(*own, self.catalog))
+
+    def _map_days(self, step: MicroBatch, registered: DataFrame, cells: DataFrame, moved: DataFrame) -> None:
+        """Daily map statistics, with the leader of every day that the ``moved`` player matches can change.
+
+        The ratios of a player hold for blocks of days (see ``duelstat.operators.maps``), and each
+        block's leader is stored. A moved match replaces its players' entries. A block is searched
+        again only if its leader lost an entry there; elsewhere new entries only meet the leader.
+        """
+        block, entry = ["map_id", "level", "block"], list(TABLE_KEYS["leader_entries"])
+        who = step.stage("map_players", moved.where("date is not null").select("map_id", "user_id").distinct())
+        old_days = step.stored_rows("player_map_days", who)
+        gone = step.stage("entries_before", maps.leader_entries(old_days))
+        played = step.stored_rows("player_matches", who, ("map_id", "user_id"))
+        days = step.stage("map_days_after", maps.player_map_days(played))
+        come = step.stage("entries_after", maps.leader_entries(days))
+        step.upsert("player_map_days", who, days)
+        entries = step.upsert("leader_entries", step.stage("entry_keys", gone.select(*entry).union(come.select(*entry)).distinct()), come)
+
+        touched = step.stage("blocks", gone.select(*block).union(come.select(*block)).distinct())
+        before = step.stage("leaders_before", step.stored_rows("block_leaders", touched))
+        deposed = semi(before.select(*block, F.col("leader.user_id").alias("user_id")), gone, entry).select(*block)
+        searched = maps.block_leaders(semi(entries, deposed, block))
+        met = anti(before, deposed, block).unionByName(maps.block_leaders(anti(come, deposed, block)))
+        after = step.stage("leaders_after", searched.unionByName(met.groupBy(*block).agg(F.min("leader").alias("leader"))))
+        leaders = step.upsert("block_leaders", touched, after)
+
+        counts = step.current("daily_map_counts")
+        led = semi(maps.day_blocks(counts), changed_rows(before, after), block).select("map_id", "date")
+        renamed = semi(step.current("map_stats").withColumnRenamed("best_user_id", "user_id"), registered, ["user_id"]).select("map_id", "date")
+        redone = step.stage("map_cells", led.union(renamed).union(cells).distinct())
+        fresh = step.stage("counts_after", semi(counts, redone, ["map_id", "date"]))
+        best = step.stage("day_leaders", maps.day_leaders(fresh, leaders, step.current("users")))
+        step.upsert("map_stats", redone, fresh.join(best, ["map_id", "date"], "left"))
