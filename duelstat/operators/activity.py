@@ -129,3 +129,23 @@ def retention_cohorts(users: DataFrame, pings: DataFrame, player_matches: DataFr
     return returned.join(sizes, "registration_date").select(
         "registration_date", "days_since", "cohort_size", "active_players",
         (F.col("active_players") / F.col("cohort_size")).alias("retention"))
+
+
+def onboarding_funnel(users: DataFrame, sessions: DataFrame, player_matches: DataFrame) -> DataFrame:
+    """Per country and step: players who reached it, their share, and their median seconds since registration.
+
+    The steps are ``registered``, the first ``session`` since then, and the first ``match`` and ``win`` that
+    finished after that session began. A player counts once, under their earliest registration. Each
+    country has all four steps. Sessions and matches are reduced to one row per player before the
+    countries are counted, and the median keeps one counter per distinct number of seconds.
+    """
+    joined = registrations(users).select("user_id", "country", F.col("registration_ts").alias("at"))
+    opened = (joined.join(sessions.select("user_id", "session_start"), "user_id").where("session_start >= at")
+              .groupBy("user_id").agg(F.min("session_start").alias("session")))
+    later = player_matches.join(opened, "user_id").where("finish_ts >= session")
+    played = later.groupBy("user_id").agg(F.min("finish_ts").alias("match"), F.min(F.when(is_win() == 1, F.col("finish_ts"))).alias("win"))
+    reached = joined.join(opened, "user_id", "left").join(played, "user_id", "left")
+    steps = {"registered": "at", "session": "session", "match": "match", "win": "win"}
+    took = F.inline(F.array(*[F.struct(F.lit(step).alias("step"), (F.col(ts) - F.col("at")).alias("took")) for step, ts in steps.items()]))
+    return reached.select("country", took).groupBy("country", "step").agg(
+        F.count("took").alias("players"), (F.count("took") / F.count(F.lit(1))).alias("share"), F.percentile("took", 0.5).alias("median_seconds"))

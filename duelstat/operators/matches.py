@@ -180,3 +180,22 @@ def player_matches(matches: DataFrame) -> DataFrame:
                            F.inline(F.array(side_a, side_b)))
     return sides.select("user_id", "opponent_id", "map_id", "start_ts", "finish_ts", "outcome",
                         utc_date("finish_ts").alias("date"))
+
+
+def report_lineage(clean: DataFrame, repaired_starts: DataFrame, repaired_finishes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every start and finish report with each match it supports, or once with NULLs if it supports none.
+
+    A report supports a match when one of its repaired rows has the match's players, map, time and,
+    for a finish, outcome.
+    """
+    key = list(MATCH_KEY)
+    starts = repaired_starts.select("id", *key, F.col("ts").alias("start_ts")).join(matches, [*key, "start_ts"])
+    finishes = repaired_finishes.select("id", *key, F.col("ts").alias("finish_ts"), outcome_for_a().alias("said"))
+    finishes = finishes.join(matches, [*key, "finish_ts"]).where(F.col("said").eqNullSafe(F.col("outcome")))
+    columns = ["id", "event_type", *key, "start_ts", "finish_ts"]
+    supports = (starts.withColumn("event_type", F.lit(MATCH_START)).select(*columns)
+                .unionByName(finishes.withColumn("event_type", F.lit(MATCH_FINISH)).select(*columns)).distinct())
+    reports = clean.where(F.col("event_type").isin(MATCH_START, MATCH_FINISH)).select("id", "event_type", "user_id", "ts")
+    matched = supports.select(F.col("id").alias("__id"), F.col("event_type").alias("__type"), *columns[2:])
+    same = reports["id"].eqNullSafe(matched["__id"]) & (reports["event_type"] == matched["__type"])
+    return reports.join(matched, same, "left").drop("__id", "__type")

@@ -322,6 +322,16 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.retention_cohorts(m.users, m.pings, m.player_matches)
 
 
+def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return activity.onboarding_funnel(m.users, m.session_table, m.player_matches)
+
+
+def match_report_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return matches.report_lineage(m.clean_events, m.repaired_starts, m.repaired_finishes, m.matches)
+
+
 def peak_concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return concurrency.peak_concurrent_players(model(spark, data_dir).session_table)
 

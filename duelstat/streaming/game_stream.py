@@ -36,8 +36,11 @@ batch results over the whole log.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +133,13 @@ def daily_counts_in(found: DataFrame, cells: DataFrame) -> DataFrame:
     return maps.daily_map_activity(dated).select("map_id", "date", "avg_playtime", "match_cnt")
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that don't need each other at the same time; their jobs are mostly small and would leave executors idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 class MicroBatch:
     """The stored tables as one micro-batch reads and changes them; nothing counts before the commit."""
 
@@ -172,9 +182,10 @@ class GameStreamPipeline:
         self.gap = gap
         self.chunk_seconds = chunk_seconds
 
-    def _empty_tables(self, batch: DataFrame) -> dict[str, DataFrame]:
+    @cached_property
+    def _empty_tables(self) -> dict[str, DataFrame]:
         """Every table as computed from no events: the starting state, with its schema."""
-        none = batch.select(*tables.EVENT_COLUMNS).limit(0)
+        none = self.spark.createDataFrame([], tables.EVENT_SCHEMA)
         clean = cleaning.clean_events(none, self.catalog).select(*cleaning.CLEAN_COLUMNS)
         found = rebuild_matches(clean, self.catalog, self.chunk_seconds)
         played = matches.player_matches(found)
@@ -204,23 +215,36 @@ class GameStreamPipeline:
         last_id, versions = self.state.last_commit()
         if last_id is not None and batch_id <= last_id:
             return
-        step = MicroBatch(self.state, batch_id, versions, self._empty_tables(batch))
+        step = MicroBatch(self.state, batch_id, versions, self._empty_tables)
         clean_delta = self._clean(step, batch)
         clean = step.current("clean_events")
 
-        # Registrations, sessions and playtime of the players whose events of that kind changed.
-        changed = lambda kind: clean_delta.where(F.col("event_type") == kind).select("user_id").distinct()
-        registered = step.stage("registered", changed(cleaning.REGISTRATION))
-        step.upsert("users", registered, semi(clean, registered, ["user_id"]).where(F.col("event_type") == cleaning.REGISTRATION)
-                    .select(*USER_COLUMNS))
-        players = step.stage("pinged", changed(cleaning.SESSION_PING))
+        registered, players = (
+            step.stage(kind, clean_delta.where(F.col("event_type") == kind).select("user_id").distinct())
+            for kind in (cleaning.REGISTRATION, cleaning.SESSION_PING))
+
+        _, _, (moved, cells, sides) = side_by_side(
+            self.spark,
+            lambda: step.upsert("users", registered, semi(clean, registered, ["user_id"])
+                                .where(F.col("event_type") == cleaning.REGISTRATION).select(*USER_COLUMNS)),
+            lambda: self._sessions(step, clean, players), lambda: self._matches(step, clean, clean_delta))
+        side_by_side(self.spark, lambda: self._profiles(step, registered, players, sides),
+                     lambda: self._map_days(step, registered, cells, matches.player_matches(moved)))
+        self.state.commit(batch_id, step.versions)
+
+    def _sessions(self, step: MicroBatch, clean: DataFrame, players: DataFrame) -> None:
+        """Sessions and playtime of ``players``, whose pings changed."""
         resessioned = step.stage("sessions_after", player_sessions(semi(clean, players, ["user_id"]),
                                                                    self.gap, self.chunk_seconds))
         step.upsert("sessions", players, resessioned)
         step.upsert("playtime", players, profiles.total_playtime(resessioned).select("user_id", "total_playtime"))
 
-        # Matches of pairs whose reports changed, and what each side has of them.
-        pairs = with_pair(match_reports(clean_delta)).select(*PAIR_KEY).distinct()
+    def _matches(self, step: MicroBatch, clean: DataFrame, clean_delta: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Matches of the pairs whose reports changed, and what each side has of them.
+
+        Returns the matches removed or added, their (map, day) cells and the (user_id, opponent_id) sides.
+        """
+        pairs = step.stage("pairs", with_pair(match_reports(clean_delta)).select(*PAIR_KEY).distinct())
         pair_reports = semi(with_pair(match_reports(clean)), pairs, list(PAIR_KEY)).select(*clean.columns)
         rematched = step.stage("matches_after", rebuild_matches(pair_reports, self.catalog, self.chunk_seconds))
         moved = step.stage("matches_delta", changed_rows(step.stored_rows("matches", pairs), rematched))
@@ -228,14 +252,10 @@ class GameStreamPipeline:
         cells = step.stage("daily_cells", matches.date_matches(moved).where("date is not null").select("map_id", "date").distinct())
         step.upsert("daily_map_counts", cells, daily_counts_in(found, cells))
         moved_pairs = moved.select(*PAIR_KEY).distinct()
-        sides = matches.player_matches(semi(rematched, moved_pairs, PAIR_KEY))
-        side_keys = moved_pairs.select(F.inline(F.array(*[F.struct(F.col(a).alias("user_id"), F.col(b).alias("opponent_id"))
-                                                          for a, b in (PAIR_KEY, PAIR_KEY[::-1])])))
-        step.upsert("player_matches", step.stage("sides", side_keys), sides)
-
-        self._profiles(step, registered, players, side_keys.select("user_id"))
-        self._map_days(step, registered, cells, matches.player_matches(moved))
-        self.state.commit(batch_id, step.versions)
+        sides = step.stage("sides", moved_pairs.select(F.inline(F.array(*[
+            F.struct(F.col(a).alias("user_id"), F.col(b).alias("opponent_id")) for a, b in (PAIR_KEY, PAIR_KEY[::-1])]))))
+        step.upsert("player_matches", sides, matches.player_matches(semi(rematched, moved_pairs, PAIR_KEY)))
+        return moved, cells, sides
 
     def _clean(self, step: MicroBatch, batch: DataFrame) -> DataFrame:
         """Bring the deduplicated and clean events up to date; returns the clean rows removed or added."""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from duelstat.operators import activity, cleaning, concurrency, disputes, profiles, reports
+from duelstat.operators import activity, cleaning, concurrency, disputes, maps, matches, profiles, reports
 from duelstat.plans import reference_sql
 from duelstat.plans.model import GameModel
 from tests.conftest import data_root
@@ -66,6 +66,18 @@ def stages(m: GameModel) -> dict:
         "peak_concurrent_players": concurrency.peak_concurrent_players(m.sessions_by_user),
         "disputed_results": disputes.disputed_results(m.clean_events),
         "retention_cohorts": activity.retention_cohorts(m.users, m.pings, m.player_matches),
+        "onboarding_funnel": activity.onboarding_funnel(m.users, m.sessions_by_user, m.player_matches),
+        "match_report_lineage": matches.report_lineage(m.clean_events, m.repaired_starts, m.repaired_finishes, m.matches),
+        "unregistered_players": activity.unregistered_players(m.users, m.sessions_by_user, m.player_matches),
+        "duplicate_registrations": activity.duplicate_registrations(m.users),
+        "top_players_by_playtime": activity.top_players_by_playtime(m.users, profiles.total_playtime(m.sessions_by_user)),
+        "head_to_head_records": activity.head_to_head_records(m.matches),
+        "player_daily_activity": activity.player_daily_activity(m.sessions_by_user, m.player_matches),
+        "daily_active_players": activity.daily_active_players(m.pings, m.player_matches),
+        "session_length_by_os_day": activity.session_length_by_os_day(m.sessions_by_user),
+        "map_summary": maps.map_summary(m.matches_dated, m.catalog),
+        "country_summary": activity.country_summary(m.users, profiles.total_playtime(m.sessions_by_user),
+                                                    profiles.total_win_ratio(m.users, m.player_matches)),
     }
 
 
@@ -100,7 +112,9 @@ def dataset(request, spark):
     "map_win_ratios_by_os", "favorite_map_by_os", "total_playtime_by_os", "total_win_ratio_by_os",
     "matches_per_session_by_os", "user_stats_all", "user_stats_os", "daily_map_activity", "map_stats",
     "user_report", "user_report_by_os", "map_report", "recent_match_counts", "load_map_catalog",
-    "peak_concurrent_players", "disputed_results", "retention_cohorts"])
+    "peak_concurrent_players", "disputed_results", "retention_cohorts", "onboarding_funnel", "match_report_lineage",
+    "unregistered_players", "duplicate_registrations", "top_players_by_playtime", "head_to_head_records",
+    "player_daily_activity", "daily_active_players", "session_length_by_os_day", "map_summary", "country_summary"])
 def test_stage_matches_sql(dataset, name):
     frames, con = dataset
     expected = con.execute(reference_sql.statement(name)).fetchall()
