@@ -27,26 +27,34 @@ SHARD_DOCUMENTS = 1_500
 SHARD_BYTES = 12_000_000
 QUERY_TERMS = 24
 #: Words whose ids a Python worker remembers, in two generations.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 #: Stands between words that are encoded together; a word that holds it is encoded alone.
 BETWEEN = "\x01"
+#: How the tokenizer's special tokens begin.
+SPECIAL = "<|"
+#: Which bytes are a-z, and which a comma or stop.
+LETTER, MARK = (np.isin(np.arange(256), list(of)) for of in (b"abcdefghijklmnopqrstuvwxyz", b",."))
 
 
 class WordEncoder:
     """Token ids of whole texts; no token of these tokenizers spans a space, so words are encoded once.
 
     Two dictionaries take turns: when the recent one is full it becomes the old one, so frequent
-    words stay and rare ones are forgotten. New words are encoded many at a time, and ASCII words,
-    which only need lower case, without the tokenizer's Unicode normalisation.
+    words stay and rare ones are forgotten. New words are encoded many at a time. ASCII words, which
+    only need lower case, skip the tokenizer's Unicode normalisation, and words of Western letters
+    alone also its search for places to cut.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.plain = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None}))
+        steps = [{"type": "WhitespaceSplit"}, json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][-1]]
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {
+            "normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}))
         self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.recent: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -68,12 +76,15 @@ class WordEncoder:
         missing = words.difference(self.recent)
         known = missing & self.old.keys()
         self.recent.update((word, self.old[word]) for word in known)
-        ascii_words, others = [], []
+        letters, ascii_words, others = [], [], []
         for word in missing - known:
-            if BETWEEN in word or not word:
+            if BETWEEN in word or SPECIAL in word or not word:
                 self.recent[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            elif word.isalpha() and max(word) <= "ÿ" and word == word.lower():
+                letters.append(word)
             else:
                 (ascii_words if word.isascii() else others).append(word)
+        self.encode_words(letters, self.letters)
         self.encode_words(ascii_words, self.plain)
         self.encode_words(others, self.tokenizer)
 
@@ -81,7 +92,7 @@ class WordEncoder:
         end = np.array([end_id], dtype="<u4").tobytes()
         found = []
         for at in range(0, len(texts), 100):
-            split = [lower_ascii_text(text).replace("\n", " ").split(" ") for text in texts[at:at + 100]]
+            split = [*map(words_of_text, texts[at:at + 100])]
             self.learn(set().union(*split))
             found += [np.frombuffer(b"".join([*map(self.recent.__getitem__, words), end]), dtype="<u4") for words in split]
         return found
@@ -92,6 +103,19 @@ def lower_ascii_text(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
+def words_of_text(text: str) -> list[str]:
+    """``text`` cut at spaces, and between a letter and a comma or stop before a space, so that fewer words differ.
+
+    The tokenizer cuts there, too. What might be a special token keeps its case, which tells it from one.
+    """
+    if SPECIAL in text:
+        return [word if SPECIAL in word else lower_ascii_text(word) for word in text.replace("\n", " ").split(" ")]
+    raw = text.encode("utf-8", "surrogatepass").lower().replace(b"\n", b" ")
+    data = np.frombuffer(raw, dtype=np.uint8)
+    ends = np.flatnonzero(MARK[data[1:-1]] & (data[2:] == 32) & LETTER[data[:-2]]) + 1
+    return np.insert(data, ends, 32).tobytes().decode("utf-8", "surrogatepass").split(" ")
+
+
 class Neighbours:
     """A BM25 inverted index over the documents of one shard."""
 
