@@ -85,7 +85,7 @@ def test_final_tables_equal_batch_results(spark):
     everything = [r for files in FIRST_RUN + SECOND_RUN for r in files]
     m = batch_model(spark, everything)
     got = {name: stream.maintained_table(spark, state, name) for name in
-           ("deduped", "clean_events", "sessions", "playtime", "matches", "daily_map_counts")}
+           ("deduped", "clean_events", "sessions", "playtime", "matches", "daily_map_counts", "user_stats", "map_stats")}
     sessions_by_user = m.sessions_by_user.drop("session_no")
     expected = {
         "deduped": m.deduped,
@@ -94,6 +94,8 @@ def test_final_tables_equal_batch_results(spark):
         "playtime": profiles.total_playtime(sessions_by_user).select("user_id", "total_playtime"),
         "matches": m.matches,
         "daily_map_counts": m.daily_map_activity,
+        "user_stats": m.user_stats_all,
+        "map_stats": m.map_stats,
     }
     for name, want in expected.items():
         cols = [c for c in want.columns if c in got[name].columns]
