@@ -43,6 +43,7 @@ REPORTS = ("said", "says", "wrote", "called", "quote", "sagte", "dit", "dijo")
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
 CLAUSE = re.compile(r"[.!?;:\n]+")
+CLAUSE_WORDS = 40  # text without punctuation is read in stretches of this length
 
 #: Signs to patterns: state and sign give the next state. A clause ends in the state it reaches.
 JOINING = {
@@ -113,8 +114,9 @@ def matched_clauses(text: str, grammar: Grammar) -> tuple[list[str], int]:
     if harmful:
         for clause in CLAUSE.split(lowered):
             words = WORD.findall(clause)
-            if not harmful.isdisjoint(words):
-                pattern = pattern_of(signs(words, grammar))
+            for start in range(0, len(words), CLAUSE_WORDS):
+                part = words[start:start + CLAUSE_WORDS]
+                pattern = None if harmful.isdisjoint(part) else pattern_of(signs(part, grammar))
                 if pattern:
                     found.append(pattern)
     return found, len(spoken)
