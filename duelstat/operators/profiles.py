@@ -116,6 +116,45 @@ def user_stats_all(users: DataFrame, sessions: DataFrame, player_rows: DataFrame
         "avg_matches_per_session")
 
 
+def profile_history(users: DataFrame, sessions: DataFrame, player_rows: DataFrame,
+                    catalog: MapCatalog) -> DataFrame:
+    """Every registered player's profile as of each day it changed, valid until the day before the next row.
+
+    A day counts when a session of the player ended or a match finished on it; times without a
+    calendar date never count. Rows are summed per player, day and map first, so a window holds
+    at most one row per day of one player, or of one player on one map.
+    """
+    known = users.select("user_id").distinct()
+    dated = F.col("date").between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date"))
+    played = (sessions.select("user_id", utc_date("session_end").alias("date"), "duration").where(dated)
+              .join(known, "user_id", "left_semi").groupBy("user_id", "date").agg(F.sum("duration").alias("seconds")))
+    fought = (player_rows.where(dated).join(known, "user_id", "left_semi").groupBy("user_id", "date", "map_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(is_win()).alias("won")))
+
+    days = (played.unionByName(fought.select("user_id", "date", F.lit(None).cast("long").alias("seconds")))
+            .groupBy("user_id", "date").agg(F.sum("seconds").alias("seconds")))
+    by_day = Window.partitionBy("user_id").orderBy("date")
+    totals = days.select("user_id", "date", F.sum("seconds").over(by_day).alias("total_playtime"),
+                         F.date_sub(F.lead("date").over(by_day), 1).alias("valid_to"))
+
+    # Each map a player ever met gets a row on each of their days, so that its standing carries on.
+    idle = (days.select("user_id", "date").join(fought.select("user_id", "map_id").distinct(), "user_id")
+            .select("user_id", "date", "map_id", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("won")))
+    so_far = Window.partitionBy("user_id", "map_id").orderBy("date")
+    standing = (fought.unionByName(idle).groupBy("user_id", "map_id", "date").agg(F.sum("n").alias("n"), F.sum("won").alias("won"))
+                .select("user_id", "map_id", "date", F.sum("n").over(so_far).alias("n"), F.sum("won").over(so_far).alias("won"))
+                .where("n > 0"))
+    best = F.min(F.struct((-F.col("won") / F.col("n")).alias("loss"), F.col("map_id")))
+    record = (standing.groupBy("user_id", "date")
+              .agg(F.sum("n").alias("n"), F.sum("won").alias("won"), best.alias("best"))
+              .select("user_id", "date", "n", "won", F.col("best.map_id").alias("map_id"), F.abs("best.loss").alias("ratio")))
+    joined = totals.join(record, ["user_id", "date"], "left").join(catalog.hinted(), "map_id", "left")
+    return joined.select(
+        "user_id", "date", "valid_to", "total_playtime", F.coalesce("n", F.lit(0)).cast("long").alias("matches"),
+        F.coalesce(F.col("won") / F.col("n"), F.lit(0.0)).alias("total_win_ratio"),
+        F.col("map_name").alias("fav_map"), F.col("ratio").alias("fav_map_win_ratio"))
+
+
 def total_win_ratio_by_os(match_sessions: DataFrame) -> DataFrame:
     return win_ratios(match_sessions, ["user_id", "device_os"]).select(
         "user_id", "device_os", "matches", "wins", F.col("win_ratio").alias("total_win_ratio"))

@@ -260,6 +260,11 @@ def user_stats_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats
 
 
+def player_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return profiles.profile_history(m.users, m.session_table, m.player_matches, m.catalog)
+
+
 def user_stats_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the statistics and publish them to SQL as the temporary view ``user_stats_os``."""
     stats = model(spark, data_dir).user_stats_os

@@ -56,6 +56,7 @@ def stages(m: GameModel) -> dict:
                                                                         m.player_match_sessions),
         "user_stats_all": m.user_stats_all,
         "user_stats_os": m.user_stats_os,
+        "player_profile_history": profiles.profile_history(m.users, m.sessions_by_user, m.player_matches, m.catalog),
         "daily_map_activity": m.daily_map_activity,
         "map_stats": m.map_stats,
         "user_report": reports.user_report(m.user_stats_all),
@@ -114,7 +115,8 @@ def dataset(request, spark):
     "user_report", "user_report_by_os", "map_report", "recent_match_counts", "load_map_catalog",
     "peak_concurrent_players", "disputed_results", "retention_cohorts", "onboarding_funnel", "match_report_lineage",
     "unregistered_players", "duplicate_registrations", "top_players_by_playtime", "head_to_head_records",
-    "player_daily_activity", "daily_active_players", "session_length_by_os_day", "map_summary", "country_summary"])
+    "player_daily_activity", "daily_active_players", "session_length_by_os_day", "map_summary", "country_summary",
+    "player_profile_history"])
 def test_stage_matches_sql(dataset, name):
     frames, con = dataset
     expected = con.execute(reference_sql.statement(name)).fetchall()
