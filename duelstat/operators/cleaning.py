@@ -59,18 +59,14 @@ def filter_envelope(raw: DataFrame) -> DataFrame:
     return raw.where(envelope_is_valid())
 
 
-def dedup_order(tiebreak: tuple[str, ...] = ()) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in (*DEDUP_ORDER, *tiebreak)]
-
-
-def dedup_earliest(events: DataFrame, tiebreak: tuple[str, ...] = ()) -> DataFrame:
+def dedup_earliest(events: DataFrame, tiebreak: tuple[str, ...] = (), order: tuple[str, ...] = DEDUP_ORDER) -> DataFrame:
     """Keep the smallest row by (ts, event_type, user_id, event_data) per id.
 
     NULL ids form one group.  ``row_number() == 1`` lets Spark plan a group limit on
     both sides of the shuffle, so a hot id (or the NULL-id group) is cut to one row per
     map task before it is shuffled.
     """
-    w = Window.partitionBy("id").orderBy(*dedup_order(tiebreak))
+    w = Window.partitionBy("id").orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *tiebreak)])
     return events.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
@@ -198,19 +194,25 @@ def with_row_tag(raw: DataFrame) -> DataFrame:
 
 
 def annotate_events(raw: DataFrame, catalog: MapCatalog) -> DataFrame:
-    """Every raw row with ``reason``: NULL for rows that reach the clean table, else the
+    """Every raw row with its envelope and payload fields and the ``reason`` of ``annotate_tagged``."""
+    return annotate_tagged(with_row_tag(raw), catalog).select(*CLEAN_COLUMNS, "reason")
+
+
+def annotate_tagged(tagged: DataFrame, catalog: MapCatalog, tag: tuple[str, ...] = ("__file", "__row"),
+                    order: tuple[str, ...] = DEDUP_ORDER) -> DataFrame:
+    """Every row with ``reason``: NULL for rows that reach the clean table, else the
     first cleaning stage that removed it.  Payload columns are filled for rows that were
-    parsed (dedup winners).
+    parsed (dedup winners).  The columns in ``tag`` name each row and stay; among copies that
+    are equal in ``order``, the smallest tag wins.
 
     Duplicates are found by an anti-join on the unique row tag, never by gathering an
     id's copies, so a heavily repeated id cannot overload a task.
     """
-    tagged = with_row_tag(raw)
     envelope_ok = tagged.where(envelope_is_valid())
     envelope_bad = tagged.where(~envelope_is_valid()).withColumn("reason", F.lit(REASON_ENVELOPE))
-    winners = dedup_earliest(envelope_ok, tiebreak=("__file", "__row"))
+    winners = dedup_earliest(envelope_ok, tag, order)
     parsed = stage_table(extract_payload(winners), "annotated_events")  # three branches read it
-    losers = (envelope_ok.join(parsed.select("__file", "__row"), ["__file", "__row"], "left_anti")
+    losers = (envelope_ok.join(parsed.select(*tag), list(tag), "left_anti")
               .withColumn("reason", F.lit(REASON_DUPLICATE)))
     payload_bad = parsed.where(~payload_is_valid()).withColumn("reason", F.lit(REASON_PAYLOAD))
     valid = parsed.where(payload_is_valid())
@@ -218,8 +220,8 @@ def annotate_events(raw: DataFrame, catalog: MapCatalog) -> DataFrame:
     others = valid.where(~is_report).withColumn("reason", F.lit(None).cast("string"))
     reports = mirror_rescue(valid.where(is_report), catalog).withColumn(
         "reason", F.when(F.col("__keep"), F.lit(None).cast("string")).otherwise(F.lit(REASON_UNREPAIRABLE)))
-    cols = [*CLEAN_COLUMNS, "reason"]
-    unparsed = [*EVENT_COLUMNS, "reason"]
+    cols = [*CLEAN_COLUMNS, "reason", *tag]
+    unparsed = [*EVENT_COLUMNS, "reason", *tag]
     fill = [F.lit(None).cast("double" if c == "outcome" else "string").alias(c) for c in PAYLOAD_COLUMNS]
     return (others.select(*cols)
             .unionByName(reports.select(*cols))

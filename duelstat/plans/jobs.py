@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duelstat.operators import (activity, churn, cleaning, concurrency, disputes, graph, maps, matches, outcome_model, profiles,
+from duelstat.operators import (activity, churn, cleaning, concurrency, delivery_report as delivery, disputes, graph, maps, matches, outcome_model, profiles,
                                 ratings, reports, sessions, sketches)
 from duelstat.plans import report_requests
 from duelstat.plans.model import GameModel
@@ -142,6 +142,12 @@ def merge_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_.events()
 
 
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each line of the delivery, per landed file; nothing is stored."""
+    m = GameModel.from_dir(spark, data_dir)
+    return delivery.delivery_report(m.events, tables.read_event_lines(spark, data_dir), m.catalog)
+
+
 # -- model tables -----------------------------------------------------------------------
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return model(spark, data_dir, persist=True).users
