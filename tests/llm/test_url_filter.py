@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
 from duelstat.llm import url_filter
 from duelstat.llm.url_filter import RULES
 
@@ -57,3 +59,29 @@ def test_one_bad_link_blocks_no_clean_host(spark):
     listed = spark.createDataFrame([("listed.NET",)], "host string")
     blocked = {r.host for r in url_filter.judge_urls(frame, listed=listed).collect() if r.verdict == "block"}
     assert blocked == {"casino.net", "casino.host.net", "a.b.listed.net", "feeder.net"}
+
+
+def test_standing_equals_personalised_pagerank_in_numpy(spark):
+    # A made-up graph with a cycle, a link inside a host and a site with a subdomain.
+    names = ["a", "b", "c", "d", "x.d"]
+    weights = np.zeros((5, 5))
+    for source, target, n in [(0, 1, 3), (1, 2, 1), (2, 0, 2), (2, 3, 2), (3, 3, 5), (0, 3, 1), (4, 1, 1)]:
+        weights[source, target] = n
+    rows = [(names[i], names[j], int(weights[i, j])) for i, j in zip(*np.nonzero(weights))]
+    links = spark.createDataFrame(rows, "source string, target string, links long")
+    sites = spark.createDataFrame([("d", "x.d")], "site string, subdomain string")
+    seeds = spark.createDataFrame([("a", "trust"), ("d", "distrust")], "host string, kind string")
+    found = {(r.kind, r.host): r.score for r in url_filter.spread_standing(seeds, url_filter.standing_edges(links, sites), 1e-5).collect()}
+    np.fill_diagonal(weights, 0)
+    for kind, moves, seed in (("trust", weights.copy(), 0), ("distrust", weights.T.copy(), 3)):
+        moves[3, 4] += 1  # a site passes standing on to its subdomain
+        moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
+        start = np.eye(5)[seed] * (1 - url_filter.DAMPING)
+        exact = np.linalg.solve(np.eye(5) - url_filter.DAMPING * moves.T, start)
+        assert all(abs(found.get((kind, name), 0) - exact[i]) < 1e-3 for i, name in enumerate(names))
+
+
+def test_seed_names_are_whole_words(spark):
+    hosts = ["adulteducation.edu", "antispam.net", "spamassassin.apache.net", "spam.net", "my-casino.net"]
+    verdicts = {r.host: r.verdict for r in url_filter.judge_urls(pages(spark, [(f"http://{h}/", None) for h in hosts])).collect()}
+    assert [verdicts[h] for h in hosts] == ["allow"] * 3 + ["block"] * 2
