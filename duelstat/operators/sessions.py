@@ -71,6 +71,28 @@ def sessions_by_user(flagged: DataFrame) -> DataFrame:
             .select("user_id", "session_no", "device_os", "session_start", "session_end", "duration"))
 
 
+def player_sessions(pings: DataFrame, gap: int = SESSION_GAP_SECONDS,
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """The sessions that ``sessions_by_user`` makes of flagged pings, without flagging each ping.
+
+    Pings are first joined into stretches inside an hour chunk of a player; only the stretches
+    are then put in order per player and joined across chunks.
+    """
+    local = Window.partitionBy("user_id", "__chunk").orderBy("ts")
+    data = pings.select("user_id", "ts", "device_os", F.floor(F.col("ts") / chunk_seconds).alias("__chunk"))
+    data = data.select("*", F.coalesce(F.col("ts") - F.lag("ts").over(local) > gap, F.lit(False)).cast("int").alias("__opens"))
+    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = (data.select("*", F.sum("__opens").over(running).alias("__stretch")).groupBy("user_id", "__chunk", "__stretch")
+                 .agg(F.min("device_os").alias("device_os"), F.min("ts").alias("ts"), F.max("ts").alias("__last")))
+    by_user = Window.partitionBy("user_id").orderBy("ts")
+    opens = F.coalesce(F.col("ts") - F.lag("__last").over(by_user) > gap, F.lit(True)).cast("int")
+    so_far = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = stretches.withColumn("__opens", opens).withColumn("session_no", F.sum("__opens").over(so_far))
+    return (numbered.groupBy("user_id", "session_no")
+            .agg(F.min("device_os").alias("device_os"), F.min("ts").alias("session_start"), F.max("__last").alias("session_end"))
+            .withColumn("duration", F.col("session_end") - F.col("session_start")))
+
+
 def number_sessions(spark: SparkSession, sessions: DataFrame) -> DataFrame:
     """Add ``session_id``: the dense 1-based position of (user_id, session_start) overall."""
     numbered = dense_positions(spark, sessions, ["user_id", "session_start"], "session_id")

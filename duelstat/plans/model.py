@@ -133,7 +133,7 @@ class GameModel:
 
     @cached_property
     def sessions_by_user(self) -> DataFrame:
-        by_user = sessions.sessions_by_user(self.flagged_pings)
+        by_user = sessions.player_sessions(self.pings, self.gap, self.chunk_seconds)
         return stage_table(by_user, "sessions_by_user") if self.materialize and self.store is None else by_user
 
     @shared_table

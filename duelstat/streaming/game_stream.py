@@ -118,8 +118,7 @@ def rebuild_matches(clean: DataFrame, catalog: MapCatalog,
 
 def player_sessions(clean: DataFrame, gap: int = sessions.SESSION_GAP_SECONDS,
                     chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    flagged = sessions.flag_session_starts(sessions.session_pings(clean), gap, chunk_seconds)
-    return sessions.sessions_by_user(flagged).select(*SESSION_COLUMNS)
+    return sessions.player_sessions(sessions.session_pings(clean), gap, chunk_seconds).select(*SESSION_COLUMNS)
 
 
 def daily_counts(found: DataFrame) -> DataFrame:
