@@ -34,7 +34,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[Column | str],
-                 values: Mapping[str, Column], chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                 values: Mapping[str, Column], chunk_seconds: int | None = DEFAULT_CHUNK_SECONDS,
                  frame: str = "rows") -> DataFrame:
     """Add one column per entry of ``values``: its running sum over rows of the same key.
 
@@ -42,14 +42,20 @@ def running_sums(df: DataFrame, keys: Sequence[str], time_col: str, order: Seque
     are contiguous ranges of that order.  Sums include the current row.  NULL keys form
     their own group.  With ``frame="range"`` rows equal in every ``order`` column (peers)
     share the sum that includes all of them; peers always fall in one chunk.
+
+    ``chunk_seconds=None`` scans each key in one piece: one shuffle instead of five, for keys
+    that are known to hold few rows.
     """
     chunk = "__chunk"
-    data = df.withColumn(chunk, F.floor(F.col(time_col) / chunk_seconds))
-    local = Window.partitionBy(*keys, chunk).orderBy(*order)
+    pieces = [] if chunk_seconds is None else [chunk]
+    data = df.withColumn(chunk, F.floor(F.col(time_col) / chunk_seconds)) if pieces else df
+    local = Window.partitionBy(*keys, *pieces).orderBy(*order)
     if frame == "range":
         window = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         window = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if not pieces:
+        return df.select("*", *[F.sum(value.cast("long")).over(window).alias(name) for name, value in values.items()])
     data = data.select("*", *[value.cast("long").alias(f"__v_{name}") for name, value in values.items()])
     data = data.select("*", *[F.sum(f"__v_{name}").over(window).alias(f"__l_{name}") for name in values])
     totals = data.groupBy(*keys, chunk).agg(

@@ -145,12 +145,14 @@ def mirror_rescue(reports: DataFrame, catalog: MapCatalog) -> DataFrame:
     flagged = with_known_map(reports, catalog, "__map_known")
     good = F.when(F.col("event_type") == MATCH_FINISH,
                   F.col("__map_known") & outcome_is_valid()).otherwise(F.col("__map_known"))
-    paired = with_pair(flagged).withColumn("__good", good)
+    paired = with_pair(flagged).withColumn("__good", good).drop("user_id", "opponent_id")  # the pair names both players
     w = Window.partitionBy("event_type", "player_a", "player_b", "ts")
     side_a = F.max(F.when(F.col("__good") & F.col("__reporter_is_a"), 1).otherwise(0)).over(w)
     side_b = F.max(F.when(F.col("__good") & ~F.col("__reporter_is_a"), 1).otherwise(0)).over(w)
     rescued = F.when(F.col("__reporter_is_a"), side_b).otherwise(side_a) == 1
-    return (paired.withColumn("__rescued", rescued)
+    named = {"user_id": F.when(F.col("__reporter_is_a"), F.col("player_a")).otherwise(F.col("player_b")),
+             "opponent_id": F.when(F.col("__reporter_is_a"), F.col("player_b")).otherwise(F.col("player_a"))}
+    return (paired.withColumn("__rescued", rescued).withColumns(named)
             .withColumn("__keep", F.col("__good") | F.col("__rescued") | F.col("id").isNull())
             .drop("__map_known", "player_a", "player_b", "__reporter_is_a"))
 

@@ -13,8 +13,9 @@ is the opponent's report of the same type at the same second.  The steps:
   so an orphan finish blocks later ones until a surplus start makes up for it;
 * pair: the n-th start meets the n-th admitted finish, first in, first out.
 
-Every ordered step runs through the chunked scans of ``duelstat.functions.scans``, so a
-pair that plays all day is spread over hour chunks instead of one task.
+Merged reports are few per key: one start and a handful of finishes a second at most, however
+often they were sent.  So the ordered steps scan a key in one piece, and a match is found
+with one shuffle by key; ``chunk_seconds`` spreads a key over time chunks instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duelstat.functions.dates import utc_date
-from duelstat.functions.scans import DEFAULT_CHUNK_SECONDS, running_sums
+from duelstat.functions.scans import running_sums
 from duelstat.operators.cleaning import (MATCH_FINISH, MATCH_START, outcome_is_valid, with_known_map,
                                          with_pair)
 from duelstat.sources.catalog import MapCatalog
@@ -101,7 +102,7 @@ def collapse_finishes(repaired: DataFrame) -> DataFrame:
 
 
 def rank_reports(starts: DataFrame, finishes: DataFrame,
-                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                 chunk_seconds: int | None = None) -> DataFrame:
     """Merged starts and finishes of each key with their running counts.
 
     Rows are ordered by (ts, starts before finishes, id).  ``__starts`` counts starts up
@@ -126,12 +127,15 @@ def sequence_starts(ranked: DataFrame) -> DataFrame:
         "id", "player_a", "player_b", "map_id", "ts", F.col("__starts").alias("seq"))
 
 
-def admit_finishes(ranked: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def _sequence_order() -> list[Column]:
+    return [F.col("ts"), F.col("id").asc_nulls_first(), F.col("outcome").asc_nulls_first()]
+
+
+def admit_finishes(ranked: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Admitted finishes (rank at most the starts so far) with their seq among admitted."""
     admitted = ranked.where((F.col("__kind") == 1) & (F.col("__finishes") <= F.col("__starts")))
-    order = [F.col("ts"), F.col("id").asc_nulls_first(), F.col("outcome").asc_nulls_first()]
     numbered = running_sums(admitted.select("id", *MATCH_KEY, "ts", "outcome"), list(MATCH_KEY), "ts",
-                            order, {"seq": F.lit(1)}, chunk_seconds)
+                            _sequence_order(), {"seq": F.lit(1)}, chunk_seconds)
     return numbered.select("id", "player_a", "player_b", "map_id", "ts", "outcome", "seq")
 
 
@@ -143,6 +147,21 @@ def pair_matches(started: DataFrame, admitted: DataFrame) -> DataFrame:
         "player_a", "player_b", "map_id", "start_ts", "finish_ts", "outcome")
 
 
+def pair_ranked(ranked: DataFrame) -> DataFrame:
+    """The matches that ``pair_matches`` finds, straight from ranked reports.
+
+    Start and finish of a match meet by grouping, where the ranks were made: the reports are
+    neither read twice nor moved again.
+    """
+    used = ranked.where(F.col("map_id").isNotNull() & ((F.col("__kind") == 0) | (F.col("__finishes") <= F.col("__starts"))))
+    place = Window.partitionBy(*MATCH_KEY, "__kind").orderBy(*_sequence_order())
+    started, finished = F.col("__kind") == 0, F.col("__kind") == 1
+    met = used.withColumn("seq", F.row_number().over(place)).groupBy(*MATCH_KEY, "seq").agg(
+        F.max(F.when(started, F.col("ts"))).alias("start_ts"), F.max(F.when(finished, F.col("ts"))).alias("finish_ts"),
+        F.max(F.when(finished, F.col("outcome"))).alias("outcome"))
+    return met.where("start_ts is not null and finish_ts is not null").select(*MATCH_KEY, "start_ts", "finish_ts", "outcome")
+
+
 def unpaired_reports(started: DataFrame, finishes: DataFrame, ranked: DataFrame,
                      matches: DataFrame) -> DataFrame:
     """Merged starts and finishes that never become part of a match."""

@@ -162,7 +162,7 @@ class GameModel:
 
     @cached_property
     def ranked_reports(self) -> DataFrame:
-        return matches.rank_reports(self.collapsed_starts, self.collapsed_finishes, self.chunk_seconds)
+        return matches.rank_reports(self.collapsed_starts, self.collapsed_finishes)
 
     @cached_property
     def sequenced_starts(self) -> DataFrame:
@@ -170,12 +170,11 @@ class GameModel:
 
     @cached_property
     def admitted_finishes(self) -> DataFrame:
-        return matches.admit_finishes(self.ranked_reports, self.chunk_seconds)
+        return matches.admit_finishes(self.ranked_reports)
 
     @shared_table
     def matches(self) -> DataFrame:
-        paired = matches.pair_matches(self.sequenced_starts, self.admitted_finishes)
-        return self._shared("matches", paired, reused=True)
+        return self._shared("matches", matches.pair_ranked(self.ranked_reports), reused=True)
 
     @cached_property
     def matches_dated(self) -> DataFrame:

@@ -104,16 +104,13 @@ def match_reports(df: DataFrame) -> DataFrame:
                     & F.col("opponent_id").isNotNull())
 
 
-def rebuild_matches(clean: DataFrame, catalog: MapCatalog,
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def rebuild_matches(clean: DataFrame, catalog: MapCatalog) -> DataFrame:
     """Reconstructed matches of the starts and finishes in ``clean``."""
     starts = matches.collapse_starts(matches.repair_starts(
         matches.reports_of(clean, cleaning.MATCH_START), catalog))
     finishes = matches.collapse_finishes(matches.repair_finishes(
         matches.reports_of(clean, cleaning.MATCH_FINISH), catalog))
-    ranked = matches.rank_reports(starts, finishes, chunk_seconds)
-    return matches.pair_matches(matches.sequence_starts(ranked),
-                                matches.admit_finishes(ranked, chunk_seconds))
+    return matches.pair_ranked(matches.rank_reports(starts, finishes))
 
 
 def player_sessions(clean: DataFrame, gap: int = sessions.SESSION_GAP_SECONDS,
@@ -186,7 +183,7 @@ class GameStreamPipeline:
         """Every table as computed from no events: the starting state, with its schema."""
         none = self.spark.createDataFrame([], tables.EVENT_SCHEMA)
         clean = cleaning.clean_events(none, self.catalog).select(*cleaning.CLEAN_COLUMNS)
-        found = rebuild_matches(clean, self.catalog, self.chunk_seconds)
+        found = rebuild_matches(clean, self.catalog)
         played = matches.player_matches(found)
         sat = player_sessions(clean, self.gap, self.chunk_seconds)
         registered = clean.select(*USER_COLUMNS)
@@ -245,7 +242,7 @@ class GameStreamPipeline:
         """
         pairs = step.stage("pairs", with_pair(match_reports(clean_delta)).select(*PAIR_KEY).distinct())
         pair_reports = semi(with_pair(match_reports(clean)), pairs, list(PAIR_KEY)).select(*clean.columns)
-        rematched = step.stage("matches_after", rebuild_matches(pair_reports, self.catalog, self.chunk_seconds))
+        rematched = step.stage("matches_after", rebuild_matches(pair_reports, self.catalog))
         moved = step.stage("matches_delta", changed_rows(step.stored_rows("matches", pairs), rematched))
         found = step.upsert("matches", pairs, rematched)
         cells = step.stage("daily_cells", matches.date_matches(moved).where("date is not null").select("map_id", "date").distinct())

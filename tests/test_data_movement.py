@@ -5,7 +5,7 @@ All players and reports here are made up for the tests.
 
 import random
 
-from duelstat.operators import sessions
+from duelstat.operators import matches, sessions
 
 
 def shuffles(df) -> int:
@@ -16,6 +16,25 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def random_reports(spark):
+    rnd = random.Random(21)
+    moments = {(rnd.choice("bcd"), rnd.choice(["m1", "m2", None]), rnd.randrange(0, 400)) for _ in range(150)}
+    starts = [(i, "a", b, m, ts) for i, (b, m, ts) in enumerate(sorted(moments, key=repr))]
+    finishes = [(rnd.choice([None, 1000 + i]), "a", rnd.choice("bcd"), rnd.choice(["m1", "m2", None]), rnd.randrange(0, 400),
+                 rnd.choice([0.0, 0.5, 1.0, None])) for i in range(150)]
+    columns = "id long, player_a string, player_b string, map_id string, ts long"
+    return spark.createDataFrame(starts, columns), spark.createDataFrame(finishes, f"{columns}, outcome double")
+
+
+def test_matches_need_one_shuffle_of_merged_reports(spark):
+    starts, finishes = random_reports(spark)
+    found = matches.pair_ranked(matches.rank_reports(starts, finishes))
+    assert shuffles(found) == 1
+    chunked = matches.rank_reports(starts, finishes, chunk_seconds=13)
+    want = matches.pair_matches(matches.sequence_starts(chunked), matches.admit_finishes(chunked, chunk_seconds=13))
+    assert rows(found) == rows(want) and rows(found)
+
+
 def test_sessions_shuffle_each_ping_once(spark):
     rnd = random.Random(22)
     pings = [(i, rnd.randrange(0, 40_000), rnd.choice("pqr"), rnd.choice(["iOS", "Android"])) for i in range(600)]
