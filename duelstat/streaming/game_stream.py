@@ -16,9 +16,8 @@ re-runs the batch operators for those keys only, against the full stored tables:
 
 * deduped: ids in the batch; the kept copy is the smallest of the stored one and the
   new ones.  Its stored form keeps the parsed payload, so later steps need no re-parse.
-* clean_events: ids whose kept copy changed, plus every row of the mirror groups
-  (type, player pair, second) those copies left or joined, because a report's fate
-  depends on its mirror.
+* clean_events: ids in the batch, plus every row of the mirror groups (type, player
+  pair, second) their copies left or joined, because a report's fate depends on its mirror.
 * sessions and playtime: players whose clean pings changed.
 * matches: player pairs whose clean starts or finishes changed (map repair and the
   pairing never look outside a pair).
@@ -80,12 +79,12 @@ def _on(keys: tuple[str, ...] | list[str], left: DataFrame, right: DataFrame):
 
 
 def semi(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
-    k = keys.select(*cols).distinct()
+    k = keys.select(*cols)
     return df.join(k, _on(cols, df, k), "left_semi")
 
 
 def anti(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
-    k = keys.select(*cols).distinct()
+    k = keys.select(*cols)
     return df.join(k, _on(cols, df, k), "left_anti")
 
 
@@ -104,6 +103,14 @@ def match_reports(df: DataFrame) -> DataFrame:
                     & F.col("opponent_id").isNotNull())
 
 
+def with_group(df: DataFrame) -> DataFrame:
+    """The match reports of ``df`` with a hash of their mirror group (type, player pair, second).
+
+    Groups that share a hash are handled together, which changes no result.
+    """
+    return with_pair(match_reports(df)).withColumn("group", F.xxhash64(*GROUP_KEY)).drop(*PAIR_KEY)
+
+
 def rebuild_matches(clean: DataFrame, catalog: MapCatalog) -> DataFrame:
     """Reconstructed matches of the starts and finishes in ``clean``."""
     starts = matches.collapse_starts(matches.repair_starts(
@@ -144,7 +151,7 @@ class MicroBatch:
         self.versions = {name: dict(folders) for name, folders in versions.items()}
 
     def current(self, name: str, buckets: list[int] | None = None) -> DataFrame:
-        df = self.state.read(name, self.versions, buckets)
+        df = self.state.read(name, self.versions, buckets, self.empty[name].schema)
         return self.empty[name] if df is None else df
 
     def _touched(self, name: str, keys: DataFrame) -> list[int]:
@@ -154,10 +161,14 @@ class MicroBatch:
         """Stored rows of ``keys``, reading only the buckets that hold them."""
         return semi(self.current(name, self._touched(name, keys)), keys, list(cols or TABLE_KEYS[name]))
 
-    def upsert(self, name: str, keys: DataFrame, recomputed: DataFrame) -> DataFrame:
-        """Replace the rows of ``keys`` by ``recomputed``, rewriting only their buckets."""
+    def upsert(self, name: str, keys: DataFrame, recomputed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """Replace the rows of ``keys`` by ``recomputed``, rewriting only their buckets.
+
+        ``stored`` may name those of the keys that have stored rows, if they are known: a few keys are
+        taken out of a table without shuffling it.
+        """
         touched = self._touched(name, keys)
-        kept = anti(self.current(name, touched), keys, list(TABLE_KEYS[name]))
+        kept = anti(self.current(name, touched), keys if stored is None else stored, list(TABLE_KEYS[name]))
         self.state.rewrite(name, kept.unionByName(recomputed), list(BUCKETED_BY.get(name, TABLE_KEYS[name])), touched,
                            self.batch_id, self.versions)
         return self.current(name)
@@ -254,28 +265,33 @@ class GameStreamPipeline:
         return moved, cells, sides
 
     def _clean(self, step: MicroBatch, batch: DataFrame) -> DataFrame:
-        """Bring the deduplicated and clean events up to date; returns the clean rows removed or added."""
+        """Bring the deduplicated and clean events up to date; returns the clean rows removed or added.
+
+        Most events of a batch have ids and mirror groups that no stored event has. Ids and group hashes
+        alone tell which ones do; only those few stored events are fetched, and nothing else stored is shuffled.
+        """
         # Deduplicate: the smallest copy per id among the stored one and the new ones.
-        arrivals = cleaning.filter_envelope(batch.select(*tables.EVENT_COLUMNS))
-        ids = step.stage("ids", arrivals.select("id").distinct())
-        before = step.stage("deduped_before", step.stored_rows("deduped", ids))
-        candidates = before.select(*tables.EVENT_COLUMNS).unionByName(arrivals)
-        after = step.stage("deduped_after", cleaning.extract_payload(cleaning.dedup_earliest(candidates)))
-        swapped = step.stage("deduped_delta", changed_rows(before, after))
-        deduped = step.upsert("deduped", ids, after)
-
-        # Clean: changed ids plus the full mirror groups they left or joined.
-        groups = with_pair(match_reports(swapped)).select(*GROUP_KEY)
-        in_groups = semi(with_pair(match_reports(deduped)), groups, list(GROUP_KEY)).select(*deduped.columns)
-        members = step.stage("clean_members",
-                             in_groups.unionByName(semi(deduped, swapped, ["id"])).dropDuplicates())
-        touched_ids = step.stage("clean_ids", members.select("id").unionByName(swapped.select("id")).distinct())
+        arrivals = step.stage("arrivals", cleaning.extract_payload(cleaning.dedup_earliest(
+            cleaning.filter_envelope(batch.select(*tables.EVENT_COLUMNS)))))
+        stored = step.current("deduped")
+        known = step.stage("known_ids", semi(arrivals.select("id"), stored, ["id"]))
+        before = step.stage("deduped_before", semi(stored, known, ["id"]))
+        after = step.stage("deduped_after", cleaning.dedup_earliest(before.unionByName(semi(arrivals, known, ["id"]))))
+        arrived = after.unionByName(anti(arrivals, known, ["id"]))
+        step.upsert("deduped", arrivals, arrived, stored=known)
+
+        # Clean: the ids of the batch plus the full mirror groups they left or joined.
+        others = with_group(anti(stored, known, ["id"]))
+        met = step.stage("met_groups", semi(with_group(before.unionByName(arrived)).select("group"), others, ["group"]))
+        mirrors = step.stage("mirrors", semi(others, met, ["group"]).drop("group"))
+        members = arrived.unionByName(mirrors)
         recleaned = step.stage("clean_after", cleaning.clean_from_extracted(members, self.catalog)
                                .select(*cleaning.CLEAN_COLUMNS))
-        clean_delta = step.stage("clean_delta",
-                                 changed_rows(step.stored_rows("clean_events", touched_ids), recleaned))
-        step.upsert("clean_events", touched_ids, recleaned)
-        return clean_delta
+        seen = step.stage("clean_ids", known.unionByName(mirrors.select("id")).distinct())
+        changed = step.stage("clean_delta", changed_rows(step.stored_rows("clean_events", seen), semi(recleaned, seen, ["id"])))
+        fresh = anti(recleaned, seen, ["id"])
+        step.upsert("clean_events", members, recleaned, stored=seen)
+        return changed.unionByName(fresh)
 
     def _profiles(self, step: MicroBatch, *moved: DataFrame) -> None:
         """Profiles of the players in ``moved``, from their own rows of the maintained tables."""

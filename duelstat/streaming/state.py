@@ -56,8 +56,11 @@ class StreamState:
         return int(row["batch_id"]), json.loads(row["versions"])
 
     def read(self, name: str, versions: Versions | None = None,
-             buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """The table (or only the given buckets of it); None when nothing is stored."""
+             buckets: Sequence[int] | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+        """The table (or only the given buckets of it); None when nothing is stored.
+
+        With a ``schema``, no file is opened to find it.
+        """
         if versions is None:
             versions = self.last_commit()[1]
         folders = versions.get(name, {})
@@ -66,7 +69,8 @@ class StreamState:
             folders = {b: f for b, f in folders.items() if b in wanted}
         if not folders:
             return None
-        return self.spark.read.parquet(*sorted(folders.values()))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*sorted(folders.values()))
 
     def touched_buckets(self, keys: DataFrame, key_cols: Sequence[str]) -> list[int]:
         """Buckets holding ``keys``: at most ``buckets`` small integers."""
@@ -102,7 +106,7 @@ class StreamState:
         """
         folder = f"{self.root}/_staging/{name}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
-        return self.spark.read.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def commit(self, batch_id: int, versions: Versions) -> None:
         record = self.spark.createDataFrame([(batch_id, json.dumps(versions, sort_keys=True))],

@@ -4,8 +4,13 @@ All players and reports here are made up for the tests.
 """
 
 import random
+import uuid
 
 from duelstat.operators import matches, sessions
+from duelstat.runtime import shared_dir
+from duelstat.streaming.game_stream import GameStreamPipeline, MicroBatch
+from duelstat.streaming.state import StreamState
+from tests.conftest import catalog, event, events_df
 
 
 def shuffles(df) -> int:
@@ -43,3 +48,23 @@ def test_sessions_shuffle_each_ping_once(spark):
     assert shuffles(found) == 2  # the pings, then their stretches
     want = sessions.sessions_by_user(sessions.flag_session_starts(df, 120, chunk_seconds=100))
     assert rows(found) == rows(want.select(*found.columns))
+
+
+def test_stored_events_are_not_shuffled_for_a_new_batch(spark, monkeypatch):
+    moved, rewrite = [], StreamState.rewrite
+
+    def watched(state, name, df, *rest):
+        moved.append((name, shuffles(df)))
+        rewrite(state, name, df, *rest)
+
+    monkeypatch.setattr(StreamState, "rewrite", watched)
+    root = f"{shared_dir(spark)}/movement-test-{uuid.uuid4().hex[:10]}"
+    pipeline = GameStreamPipeline(spark, root, catalog(spark, [("m1", "Forest")]), buckets=2)
+    ping = lambda eid, ts: event(eid, ts, "session_ping", "u1", {"state": "ended", "device_os": "iOS"})
+    versions = {}
+    for batch_id, batch in enumerate([[ping(1, 50), ping(2, 60)], [ping(1, 40), ping(2, 70), ping(3, 80)]]):
+        step = MicroBatch(pipeline.state, batch_id, versions, pipeline._empty_tables)
+        pipeline._clean(step, events_df(spark, batch))
+        versions = step.versions
+    assert moved == [("deduped", 0), ("clean_events", 0)] * 2
+    assert sorted((r.id, r.ts) for r in step.current("clean_events").collect()) == [(1, 40), (2, 60), (3, 80)]
