@@ -6,7 +6,7 @@ micro-batch to ``GameStreamPipeline.apply``, which updates these tables:
     deduped ─▶ clean_events ─▶ users, sessions ─▶ playtime
                             └▶ matches ─▶ player_matches, daily_map_counts
     users + sessions + player_matches ─▶ user_stats
-    player_matches ─▶ player_map_days ─▶ leader_entries ─▶ block_leaders ─▶ map_stats
+    player_matches ─▶ player_map_days + daily_map_counts + users ─▶ map_stats
 
 Late data is the normal case here: a copy of an id can arrive days after another, a
 mirror report can rescue one dropped earlier, a ping can bridge two sessions, and a
@@ -23,7 +23,12 @@ re-runs the batch operators for those keys only, against the full stored tables:
   pairing never look outside a pair).
 * daily_map_counts: (map, day) of every match that appeared, vanished or changed.
 * user_stats: players with a changed registration, session or match.
-* map_stats: the changed (map, day) cells, and every day whose leader changed or was renamed.
+* map_stats: the (map, day) cells whose figures, leader or leader's name changed. Leaders are found
+  anew from ``player_map_days``, one short row per player, map and playing day: storing the standing
+  of every player for every block of days would move far more data than it saves.
+
+Few stored events have the id or the mirror group of a new one. The keys of those few are sent to every
+task (up to ``BROADCAST_MAX_KEYS``), so the stored events stay where they are however large the log is.
 
 Each table is split into buckets by a hash of its key.  Only the buckets holding touched
 keys are read and rewritten, as "stored rows outside the touched keys, plus the
@@ -65,12 +70,12 @@ TABLE_KEYS = {
     "daily_map_counts": ("map_id", "date"),
     "user_stats": ("user_id",),
     "player_map_days": ("map_id", "user_id"),
-    "leader_entries": ("map_id", "level", "block", "user_id"),
-    "block_leaders": ("map_id", "level", "block"),
     "map_stats": ("map_id", "date"),
 }
 #: Tables whose buckets follow a part of the key, by which they are read.
-BUCKETED_BY = {"player_matches": ("user_id",), "leader_entries": ("map_id", "level", "block")}
+BUCKETED_BY = {"player_matches": ("user_id",)}
+# More keys than this are joined by shuffle instead of being broadcast.
+BROADCAST_MAX_KEYS = 1_000_000
 
 
 def _on(keys: tuple[str, ...] | list[str], left: DataFrame, right: DataFrame):
@@ -88,6 +93,11 @@ def anti(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
     return df.join(k, _on(cols, df, k), "left_anti")
 
 
+def few(keys: DataFrame) -> DataFrame:
+    """Stored ``keys``, with a broadcast hint only when they are known to be few."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_MAX_KEYS else keys
+
+
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows present on one side only (as multisets): what a batch removed or added."""
     return before.exceptAll(after).unionByName(after.exceptAll(before))
@@ -136,6 +146,12 @@ def daily_counts_in(found: DataFrame, cells: DataFrame) -> DataFrame:
     return maps.daily_map_activity(dated).select("map_id", "date", "avg_playtime", "match_cnt")
 
 
+def led_days(counts: DataFrame, days: DataFrame, users: DataFrame) -> DataFrame:
+    """Daily counts with the leader of each map and day, over all ``player_map_days`` up to it."""
+    leaders = maps.block_leaders(maps.leader_entries(days))
+    return counts.join(maps.day_leaders(counts, leaders, users), ["map_id", "date"], "left")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't need each other at the same time; their jobs are mostly small and would leave executors idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -199,8 +215,6 @@ class GameStreamPipeline:
         sat = player_sessions(clean, self.gap, self.chunk_seconds)
         registered = clean.select(*USER_COLUMNS)
         days = maps.player_map_days(played)
-        entries = maps.leader_entries(days)
-        leaders = maps.block_leaders(entries)
         shapes = {
             "deduped": cleaning.extract_payload(cleaning.dedup_earliest(none)),
             "clean_events": clean,
@@ -212,9 +226,7 @@ class GameStreamPipeline:
             "daily_map_counts": daily_counts(found),
             "user_stats": profiles.user_stats_all(registered, sat, played, self.catalog),
             "player_map_days": days,
-            "leader_entries": entries,
-            "block_leaders": leaders,
-            "map_stats": daily_counts(found).join(maps.day_leaders(daily_counts(found), leaders, registered), ["map_id", "date"], "left"),
+            "map_stats": led_days(daily_counts(found), days, registered),
         }
         return {name: self.spark.createDataFrame([], df.schema) for name, df in shapes.items()}
 
@@ -230,13 +242,13 @@ class GameStreamPipeline:
             step.stage(kind, clean_delta.where(F.col("event_type") == kind).select("user_id").distinct())
             for kind in (cleaning.REGISTRATION, cleaning.SESSION_PING))
 
-        _, _, (moved, cells, sides) = side_by_side(
+        _, _, (moved, sides) = side_by_side(
             self.spark,
             lambda: step.upsert("users", registered, semi(clean, registered, ["user_id"])
                                 .where(F.col("event_type") == cleaning.REGISTRATION).select(*USER_COLUMNS)),
             lambda: self._sessions(step, clean, players), lambda: self._matches(step, clean, clean_delta))
         side_by_side(self.spark, lambda: self._profiles(step, registered, players, sides),
-                     lambda: self._map_days(step, registered, cells, matches.player_matches(moved)))
+                     lambda: self._map_days(step, matches.player_matches(moved)))
         self.state.commit(batch_id, step.versions)
 
     def _sessions(self, step: MicroBatch, clean: DataFrame, players: DataFrame) -> None:
@@ -246,10 +258,10 @@ class GameStreamPipeline:
         step.upsert("sessions", players, resessioned)
         step.upsert("playtime", players, profiles.total_playtime(resessioned).select("user_id", "total_playtime"))
 
-    def _matches(self, step: MicroBatch, clean: DataFrame, clean_delta: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _matches(self, step: MicroBatch, clean: DataFrame, clean_delta: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Matches of the pairs whose reports changed, and what each side has of them.
 
-        Returns the matches removed or added, their (map, day) cells and the (user_id, opponent_id) sides.
+        Returns the matches removed or added and their (user_id, opponent_id) sides.
         """
         pairs = step.stage("pairs", with_pair(match_reports(clean_delta)).select(*PAIR_KEY).distinct())
         pair_reports = semi(with_pair(match_reports(clean)), pairs, list(PAIR_KEY)).select(*clean.columns)
@@ -262,7 +274,7 @@ class GameStreamPipeline:
         sides = step.stage("sides", moved_pairs.select(F.inline(F.array(*[
             F.struct(F.col(a).alias("user_id"), F.col(b).alias("opponent_id")) for a, b in (PAIR_KEY, PAIR_KEY[::-1])]))))
         step.upsert("player_matches", sides, matches.player_matches(semi(rematched, moved_pairs, PAIR_KEY)))
-        return moved, cells, sides
+        return moved, sides
 
     def _clean(self, step: MicroBatch, batch: DataFrame) -> DataFrame:
         """Bring the deduplicated and clean events up to date; returns the clean rows removed or added.
@@ -274,7 +286,7 @@ class GameStreamPipeline:
         arrivals = step.stage("arrivals", cleaning.extract_payload(cleaning.dedup_earliest(
             cleaning.filter_envelope(batch.select(*tables.EVENT_COLUMNS)))))
         stored = step.current("deduped")
-        known = step.stage("known_ids", semi(arrivals.select("id"), stored, ["id"]))
+        known = few(step.stage("known_ids", semi(arrivals.select("id"), stored, ["id"])))
         before = step.stage("deduped_before", semi(stored, known, ["id"]))
         after = step.stage("deduped_after", cleaning.dedup_earliest(before.unionByName(semi(arrivals, known, ["id"]))))
         arrived = after.unionByName(anti(arrivals, known, ["id"]))
@@ -282,12 +294,12 @@ class GameStreamPipeline:
 
         # Clean: the ids of the batch plus the full mirror groups they left or joined.
         others = with_group(anti(stored, known, ["id"]))
-        met = step.stage("met_groups", semi(with_group(before.unionByName(arrived)).select("group"), others, ["group"]))
+        met = few(step.stage("met_groups", semi(with_group(before.unionByName(arrived)).select("group"), others, ["group"])))
         mirrors = step.stage("mirrors", semi(others, met, ["group"]).drop("group"))
         members = arrived.unionByName(mirrors)
         recleaned = step.stage("clean_after", cleaning.clean_from_extracted(members, self.catalog)
                                .select(*cleaning.CLEAN_COLUMNS))
-        seen = step.stage("clean_ids", known.unionByName(mirrors.select("id")).distinct())
+        seen = few(step.stage("clean_ids", known.unionByName(mirrors.select("id")).distinct()))
         changed = step.stage("clean_delta", changed_rows(step.stored_rows("clean_events", seen), semi(recleaned, seen, ["id"])))
         fresh = anti(recleaned, seen, ["id"])
         step.upsert("clean_events", members, recleaned, stored=seen)
@@ -299,35 +311,12 @@ class GameStreamPipeline:
         own = [step.stored_rows(name, players, ("user_id",)) for name in ("users", "sessions", "player_matches")]
         step.upsert("user_stats", players, profiles.user_stats_all(*own, self.catalog))
 
-    def _map_days(self, step: MicroBatch, registered: DataFrame, cells: DataFrame, moved: DataFrame) -> None:
-        """Daily map statistics, with the leader of every day that the ``moved`` player matches can change.
-
-        The ratios of a player hold for blocks of days (see ``duelstat.operators.maps``), and each
-        block's leader is stored. A moved match replaces its players' entries. A block is searched
-        again only if its leader lost an entry there; elsewhere new entries only meet the leader.
-        """
-        block, entry = ["map_id", "level", "block"], list(TABLE_KEYS["leader_entries"])
+    def _map_days(self, step: MicroBatch, moved: DataFrame) -> None:
+        """Daily map statistics after the ``moved`` player matches, with the leader of every day."""
+        cell = list(TABLE_KEYS["map_stats"])
         who = step.stage("map_players", moved.where("date is not null").select("map_id", "user_id").distinct())
-        old_days = step.stored_rows("player_map_days", who)
-        gone = step.stage("entries_before", maps.leader_entries(old_days))
         played = step.stored_rows("player_matches", who, ("map_id", "user_id"))
-        days = step.stage("map_days_after", maps.player_map_days(played))
-        come = step.stage("entries_after", maps.leader_entries(days))
-        step.upsert("player_map_days", who, days)
-        entries = step.upsert("leader_entries", step.stage("entry_keys", gone.select(*entry).union(come.select(*entry)).distinct()), come)
-
-        touched = step.stage("blocks", gone.select(*block).union(come.select(*block)).distinct())
-        before = step.stage("leaders_before", step.stored_rows("block_leaders", touched))
-        deposed = semi(before.select(*block, F.col("leader.user_id").alias("user_id")), gone, entry).select(*block)
-        searched = maps.block_leaders(semi(entries, deposed, block))
-        met = anti(before, deposed, block).unionByName(maps.block_leaders(anti(come, deposed, block)))
-        after = step.stage("leaders_after", searched.unionByName(met.groupBy(*block).agg(F.min("leader").alias("leader"))))
-        leaders = step.upsert("block_leaders", touched, after)
-
-        counts = step.current("daily_map_counts")
-        led = semi(maps.day_blocks(counts), changed_rows(before, after), block).select("map_id", "date")
-        renamed = semi(step.current("map_stats").withColumnRenamed("best_user_id", "user_id"), registered, ["user_id"]).select("map_id", "date")
-        redone = step.stage("map_cells", led.union(renamed).union(cells).distinct())
-        fresh = step.stage("counts_after", semi(counts, redone, ["map_id", "date"]))
-        best = step.stage("day_leaders", maps.day_leaders(fresh, leaders, step.current("users")))
-        step.upsert("map_stats", redone, fresh.join(best, ["map_id", "date"], "left"))
+        days = step.upsert("player_map_days", who, maps.player_map_days(played))
+        after = step.stage("map_stats_after", led_days(step.current("daily_map_counts"), days, step.current("users")))
+        changed = step.stage("map_cells", changed_rows(step.current("map_stats"), after).select(*cell).distinct())
+        step.upsert("map_stats", changed, semi(after, changed, cell))

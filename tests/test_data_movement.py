@@ -68,3 +68,13 @@ def test_stored_events_are_not_shuffled_for_a_new_batch(spark, monkeypatch):
         versions = step.versions
     assert moved == [("deduped", 0), ("clean_events", 0)] * 2
     assert sorted((r.id, r.ts) for r in step.current("clean_events").collect()) == [(1, 40), (2, 60), (3, 80)]
+
+
+def test_stored_events_stay_in_place_above_the_broadcast_threshold(spark, monkeypatch):
+    """The few keys that meet stored events are sent to every task even where Spark would shuffle both sides."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        test_stored_events_are_not_shuffled_for_a_new_batch(spark, monkeypatch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
