@@ -30,9 +30,12 @@ re-runs the batch operators for those keys only, against the full stored tables:
 Few stored events have the id or the mirror group of a new one. The keys of those few are sent to every
 task (up to ``BROADCAST_MAX_KEYS``), so the stored events stay where they are however large the log is.
 
-Each table is split into buckets by a hash of its key.  Only the buckets holding touched
+The two tables as large as the log, deduped and clean_events, only grow: a batch adds its own rows and
+lists the few ids whose stored rows they replace.
+
+Every other table is split into buckets by a hash of its key.  Only the buckets holding touched
 keys are read and rewritten, as "stored rows outside the touched keys, plus the
-recomputed rows for them" - an upsert and delete by key - and all new bucket folders
+recomputed rows for them" - an upsert and delete by key - and all new folders
 are committed at once (see ``StreamState``), so a restart resumes exactly once.  Because the recomputation
 uses the same operators as the batch jobs, the tables after the last batch equal the
 batch results over the whole log.
@@ -52,7 +55,7 @@ from duelstat.functions.scans import DEFAULT_CHUNK_SECONDS
 from duelstat.operators import cleaning, maps, matches, profiles, sessions
 from duelstat.sources import tables
 from duelstat.sources.catalog import MapCatalog
-from duelstat.streaming.state import DEFAULT_BUCKETS, StreamState, Versions
+from duelstat.streaming.state import DEFAULT_BUCKETS, REPLACED, StreamState, Versions, few
 
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "duration", "device_os")
 MATCH_COLUMNS = ("player_a", "player_b", "map_id", "start_ts", "finish_ts", "outcome")
@@ -74,8 +77,10 @@ TABLE_KEYS = {
 }
 #: Tables whose buckets follow a part of the key, by which they are read.
 BUCKETED_BY = {"player_matches": ("user_id",)}
-# More keys than this are joined by shuffle instead of being broadcast.
-BROADCAST_MAX_KEYS = 1_000_000
+#: Tables as large as the event log: a micro-batch adds to them and never rewrites what is stored.
+LOG_TABLES = ("deduped", "clean_events")
+# A log table of this many folders is merged into one, so that reading it stays cheap.
+MAX_LOG_FOLDERS = 32
 
 
 def _on(keys: tuple[str, ...] | list[str], left: DataFrame, right: DataFrame):
@@ -93,11 +98,6 @@ def anti(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
     return df.join(k, _on(cols, df, k), "left_anti")
 
 
-def few(keys: DataFrame) -> DataFrame:
-    """Stored ``keys``, with a broadcast hint only when they are known to be few."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_MAX_KEYS else keys
-
-
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows present on one side only (as multisets): what a batch removed or added."""
     return before.exceptAll(after).unionByName(after.exceptAll(before))
@@ -175,20 +175,28 @@ class MicroBatch:
 
     def stored_rows(self, name: str, keys: DataFrame, cols: tuple[str, ...] | None = None) -> DataFrame:
         """Stored rows of ``keys``, reading only the buckets that hold them."""
-        return semi(self.current(name, self._touched(name, keys)), keys, list(cols or TABLE_KEYS[name]))
+        touched = None if name in LOG_TABLES else self._touched(name, keys)
+        return semi(self.current(name, touched), keys, list(cols or TABLE_KEYS[name]))
 
-    def upsert(self, name: str, keys: DataFrame, recomputed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """Replace the rows of ``keys`` by ``recomputed``, rewriting only their buckets.
-
-        ``stored`` may name those of the keys that have stored rows, if they are known: a few keys are
-        taken out of a table without shuffling it.
-        """
+    def upsert(self, name: str, keys: DataFrame, recomputed: DataFrame) -> DataFrame:
+        """Replace the rows of ``keys`` by ``recomputed``, rewriting only their buckets."""
         touched = self._touched(name, keys)
-        kept = anti(self.current(name, touched), keys if stored is None else stored, list(TABLE_KEYS[name]))
+        kept = anti(self.current(name, touched), keys, list(TABLE_KEYS[name]))
         self.state.rewrite(name, kept.unionByName(recomputed), list(BUCKETED_BY.get(name, TABLE_KEYS[name])), touched,
                            self.batch_id, self.versions)
         return self.current(name)
 
+    def append(self, name: str, added: DataFrame, replaced: DataFrame) -> None:
+        """Add rows to a log table; the stored rows of the few ``replaced`` keys no longer count."""
+        keys = replaced.select(*TABLE_KEYS[name])
+        if len(self.versions.get(name, {})) < MAX_LOG_FOLDERS:
+            self.state.replace(name, keys, self.batch_id, self.versions)
+        else:
+            added = anti(self.current(name), keys, TABLE_KEYS[name]).unionByName(added)
+            for merged in (name, REPLACED.format(name)):
+                self.versions.pop(merged, None)
+        self.state.rewrite(name, added, [], [], self.batch_id, self.versions)
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         return self.state.stage(name, df, self.batch_id)
 
@@ -238,9 +246,9 @@ class GameStreamPipeline:
         clean_delta = self._clean(step, batch)
         clean = step.current("clean_events")
 
-        registered, players = (
-            step.stage(kind, clean_delta.where(F.col("event_type") == kind).select("user_id").distinct())
-            for kind in (cleaning.REGISTRATION, cleaning.SESSION_PING))
+        users_with = lambda kind: step.stage(kind, clean_delta.where(F.col("event_type") == kind).select("user_id").distinct())
+        registered, players = side_by_side(self.spark, lambda: users_with(cleaning.REGISTRATION),
+                                           lambda: users_with(cleaning.SESSION_PING))
 
         _, _, (moved, sides) = side_by_side(
             self.spark,
@@ -267,14 +275,22 @@ class GameStreamPipeline:
         pair_reports = semi(with_pair(match_reports(clean)), pairs, list(PAIR_KEY)).select(*clean.columns)
         rematched = step.stage("matches_after", rebuild_matches(pair_reports, self.catalog))
         moved = step.stage("matches_delta", changed_rows(step.stored_rows("matches", pairs), rematched))
-        found = step.upsert("matches", pairs, rematched)
+        _, sides = side_by_side(self.spark, lambda: self._daily_counts(step, step.upsert("matches", pairs, rematched), moved),
+                                lambda: self._sides(step, rematched, moved))
+        return moved, sides
+
+    def _daily_counts(self, step: MicroBatch, found: DataFrame, moved: DataFrame) -> None:
+        """Daily counts of the maps and days that ``moved`` matches left or joined."""
         cells = step.stage("daily_cells", matches.date_matches(moved).where("date is not null").select("map_id", "date").distinct())
         step.upsert("daily_map_counts", cells, daily_counts_in(found, cells))
-        moved_pairs = moved.select(*PAIR_KEY).distinct()
-        sides = step.stage("sides", moved_pairs.select(F.inline(F.array(*[
+
+    def _sides(self, step: MicroBatch, rematched: DataFrame, moved: DataFrame) -> DataFrame:
+        """Player matches of the pairs with ``moved`` matches; returns their (user_id, opponent_id) sides."""
+        pairs = moved.select(*PAIR_KEY).distinct()
+        sides = step.stage("sides", pairs.select(F.inline(F.array(*[
             F.struct(F.col(a).alias("user_id"), F.col(b).alias("opponent_id")) for a, b in (PAIR_KEY, PAIR_KEY[::-1])]))))
-        step.upsert("player_matches", sides, matches.player_matches(semi(rematched, moved_pairs, PAIR_KEY)))
-        return moved, sides
+        step.upsert("player_matches", sides, matches.player_matches(semi(rematched, pairs, PAIR_KEY)))
+        return sides
 
     def _clean(self, step: MicroBatch, batch: DataFrame) -> DataFrame:
         """Bring the deduplicated and clean events up to date; returns the clean rows removed or added.
@@ -287,22 +303,29 @@ class GameStreamPipeline:
             cleaning.filter_envelope(batch.select(*tables.EVENT_COLUMNS)))))
         stored = step.current("deduped")
         known = few(step.stage("known_ids", semi(arrivals.select("id"), stored, ["id"])))
-        before = step.stage("deduped_before", semi(stored, known, ["id"]))
-        after = step.stage("deduped_after", cleaning.dedup_earliest(before.unionByName(semi(arrivals, known, ["id"]))))
-        arrived = after.unionByName(anti(arrivals, known, ["id"]))
-        step.upsert("deduped", arrivals, arrived, stored=known)
-
-        # Clean: the ids of the batch plus the full mirror groups they left or joined.
-        others = with_group(anti(stored, known, ["id"]))
-        met = few(step.stage("met_groups", semi(with_group(before.unionByName(arrived)).select("group"), others, ["group"])))
+        held = step.stage("deduped_before", semi(stored, known, ["id"]))
+        earlier = few(step.stage("deduped_after", cleaning.dedup_earliest(
+            held.unionByName(semi(arrivals, known, ["id"]))).exceptAll(held)))
+        arrived = earlier.unionByName(anti(arrivals, known, ["id"]))
+        _, clean_delta = side_by_side(self.spark, lambda: step.append("deduped", arrived, earlier),
+                                      lambda: self._reclean(step, stored, held, earlier, arrived))
+        return clean_delta
+
+    def _reclean(self, step: MicroBatch, stored: DataFrame, held: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Clean the ``arrived`` events and the full mirror groups they left or joined.
+
+        ``earlier`` are those that replace a copy among the ``held`` ones of the ``stored`` events.
+        """
+        others = with_group(anti(stored, earlier, ["id"]))
+        left = semi(held, earlier, ["id"])
+        met = few(step.stage("met_groups", semi(with_group(left.unionByName(arrived)).select("group"), others, ["group"])))
         mirrors = step.stage("mirrors", semi(others, met, ["group"]).drop("group"))
-        members = arrived.unionByName(mirrors)
-        recleaned = step.stage("clean_after", cleaning.clean_from_extracted(members, self.catalog)
+        recleaned = step.stage("clean_after", cleaning.clean_from_extracted(arrived.unionByName(mirrors), self.catalog)
                                .select(*cleaning.CLEAN_COLUMNS))
-        seen = few(step.stage("clean_ids", known.unionByName(mirrors.select("id")).distinct()))
-        changed = step.stage("clean_delta", changed_rows(step.stored_rows("clean_events", seen), semi(recleaned, seen, ["id"])))
+        seen = few(step.stage("clean_ids", earlier.select("id").unionByName(mirrors.select("id"))))
+        changed = few(step.stage("clean_delta", changed_rows(step.stored_rows("clean_events", seen), semi(recleaned, seen, ["id"]))))
         fresh = anti(recleaned, seen, ["id"])
-        step.upsert("clean_events", members, recleaned, stored=seen)
+        step.append("clean_events", fresh.unionByName(semi(recleaned, changed, ["id"])), changed)
         return changed.unionByName(fresh)
 
     def _profiles(self, step: MicroBatch, *moved: DataFrame) -> None:

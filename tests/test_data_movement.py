@@ -6,8 +6,11 @@ All players and reports here are made up for the tests.
 import random
 import uuid
 
+import pytest
+
 from duelstat.operators import matches, sessions
 from duelstat.runtime import shared_dir
+from duelstat.streaming import game_stream
 from duelstat.streaming.game_stream import GameStreamPipeline, MicroBatch
 from duelstat.streaming.state import StreamState
 from tests.conftest import catalog, event, events_df
@@ -78,3 +81,29 @@ def test_stored_events_stay_in_place_above_the_broadcast_threshold(spark, monkey
         test_stored_events_are_not_shuffled_for_a_new_batch(spark, monkeypatch)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("folders", [32, 1])
+def test_a_batch_adds_to_stored_events_without_writing_them_again(spark, monkeypatch, folders):
+    """Unless there are too many folders: then they are merged, with the same events."""
+    written, rewrite = [], StreamState.rewrite
+
+    def watched(state, name, df, *rest):
+        written.append((name, df.count()))
+        rewrite(state, name, df, *rest)
+
+    monkeypatch.setattr(StreamState, "rewrite", watched)
+    monkeypatch.setattr(game_stream, "MAX_LOG_FOLDERS", folders, raising=False)
+    pipeline = GameStreamPipeline(spark, f"{shared_dir(spark)}/append-test-{uuid.uuid4().hex[:10]}", catalog(spark, [("m1", "Forest")]))
+    ping = lambda eid, ts, state="ended": event(eid, ts, "session_ping", "u1", {"state": state, "device_os": "iOS"})
+    batches = [[ping(i, 50 + i) for i in range(20)], [ping(1, 40), ping(2, 90), ping(20, 80), ping(3, 30, "lost")], [ping(1, 20), ping(3, 10)]]
+    versions = {}
+    for batch_id, batch in enumerate(batches):
+        step = MicroBatch(pipeline.state, batch_id, versions, pipeline._empty_tables)
+        pipeline._clean(step, events_df(spark, batch))
+        versions = step.versions
+    if folders > 1:
+        assert written == [("deduped", 20), ("clean_events", 20), ("deduped", 3), ("clean_events", 2), ("deduped", 2), ("clean_events", 2)]
+    want = sorted(({i: 50 + i for i in range(20)} | {1: 20, 3: 10, 20: 80}).items())
+    for name in ("deduped", "clean_events"):
+        assert sorted((r.id, r.ts) for r in pipeline.state.read(name, versions).collect()) == want
