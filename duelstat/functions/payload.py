@@ -53,12 +53,13 @@ def text_field(payload: Column, key: str, text: Column) -> Column:
     """A top-level field as text: strings verbatim, scalars as JSON text, containers NULL.
 
     Only a value that looks like a container or a fraction is read again from ``text``: to see
-    whether it was a string, and for the spelling of a fraction, which parsing loses.
+    whether it was a string, and for the spelling of a fraction, which parsing loses. An absent
+    field is never looked for again.
     """
     value = payload[key]
     is_string = F.schema_of_variant(F.from_json(text, f"{key} variant", STRICT_JSON)[key]) == "STRING"
     spelled = F.regexp_extract_all(_top_level(text), F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    return (F.when(~value.rlike(r"^(?:[{\[]|-?[0-9]+(?=[.eE])[0-9.eE+-]*$)"), value).when(is_string, value)
+    return (F.when(value.isNull() | ~value.rlike(r"^(?:[{\[]|-?[0-9]+(?=[.eE])[0-9.eE+-]*$)"), value).when(is_string, value)
             .when(~value.rlike(r"^[{\[]"), F.coalesce(F.try_element_at(spelled, F.lit(-1)), value)))
 
 

@@ -1,7 +1,9 @@
 """One test per tricky cleaning, pairing and statistics rule, on tiny hand-made logs."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from duelstat.functions.payload import text_field
 from duelstat.plans.model import GameModel
 from tests.conftest import event, events_df
 
@@ -164,3 +166,11 @@ def test_container_or_broken_payload_gives_null_fields(spark, payload):
     m = model(spark, [event(1, 1, "match_start", "u1", payload)])
     row = m.extracted.first()
     assert row.opponent_id is None
+
+
+def test_absent_payload_field_is_not_looked_for_again(spark):
+    """Most events lack most fields; parsing their text once more for each would cost more than the first parse."""
+    parsed = spark.createDataFrame([(("SRB", None),)], "payload struct<country string, username string>")
+    unreadable = F.raise_error(F.lit("the text was read again")).cast("string")
+    found = parsed.select(*[text_field(F.col("payload"), name, unreadable).alias(name) for name in ("country", "username")])
+    assert found.first().asDict() == {"country": "SRB", "username": None}
